@@ -6,6 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riverbend.session import job_dir
 
+# Marker written for a null field, so that a null and an empty string read back apart
+# (the conventional \N of bulk-load formats).
+NULL_MARKER = "\\N"
+
 
 def declare_table(spark: SparkSession, name: str, ddl: str, location: str | None = None) -> str:
     """Declare an empty Parquet table ``name`` with columns ``ddl`` at a fresh shared location.
@@ -27,8 +31,9 @@ def write_delimited(df: DataFrame, path: str, sep: str = ",", line_sep: str = "\
     """Write ``df`` as delimited text lines to a folder, replacing earlier output.
 
     Every value is quoted, so delimiters, quotes, CR and LF inside values survive; an empty
-    string is written as ``""`` and a null as nothing, and leading or trailing blanks are
-    kept. Reading back with :func:`read_delimited` restores the rows exactly.
+    string is written as ``""`` and a null as the marker ``\\N``; leading and trailing blanks
+    are kept. Reading back with :func:`read_delimited` restores the rows exactly (a text
+    value equal to the marker itself would read back as null).
     """
     (
         df.write.mode("overwrite")
@@ -37,6 +42,7 @@ def write_delimited(df: DataFrame, path: str, sep: str = ",", line_sep: str = "\
         .option("quote", '"')
         .option("escape", '"')
         .option("quoteAll", True)
+        .option("nullValue", NULL_MARKER)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
@@ -52,6 +58,7 @@ def read_delimited(spark: SparkSession, path: str, schema: str, sep: str = ",",
         .option("quote", '"')
         .option("escape", '"')
         .option("multiLine", True)
+        .option("nullValue", NULL_MARKER)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("mode", "FAILFAST")
