@@ -30,6 +30,32 @@ def _shuffle_partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def global_running_max(
+    df: DataFrame,
+    order: list[str],
+    value: str,
+    parts: int | None = None,
+    out: str = "max_before",
+) -> DataFrame:
+    """Add ``out``: the largest ``value`` over all rows before this one in ``order`` (null if none).
+
+    Same plan shape as :func:`global_offsets`: range parts, a per-part maximum, a prefix over
+    the (few) part rows, and a window inside each part.
+    """
+    parts = parts or _shuffle_partitions(df)
+    staged = df.withColumn("_tb", F.monotonically_increasing_id())
+    ranged = staged.repartitionByRange(parts, *order, "_tb").withColumn("_part", F.spark_partition_id())
+    ranged = ranged.checkpoint(eager=True)
+    part_max = ranged.groupBy("_part").agg(F.max(value).alias("_pmax"))
+    before_part = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    part_before = part_max.select("_part", F.max("_pmax").over(before_part).alias("_part_before"))
+    before_row = Window.partitionBy("_part").orderBy(*order, "_tb").rowsBetween(Window.unboundedPreceding, -1)
+    local = ranged.withColumn("_local_before", F.max(value).over(before_row))
+    joined = local.join(F.broadcast(part_before), "_part")
+    best = F.greatest(F.col("_part_before"), F.col("_local_before"))
+    return joined.withColumn(out, best).drop("_tb", "_part", "_part_before", "_local_before")
+
+
 def global_offsets(
     df: DataFrame,
     order: list[str],
