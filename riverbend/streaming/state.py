@@ -1,0 +1,43 @@
+"""Stateful per-key functions for ``applyInPandasWithState``.
+
+Each function keeps one small state per key (a running total or count) and emits one output
+row per input row, in the input's order within the micro-batch, never withdrawing anything.
+State is kept in the checkpointed state store, so a restarted query continues from it.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql.streaming.state import GroupState
+
+
+def running_total(order: list[str], value: str, out: str, keep: list[str]):
+    """State: the total so far. Emits ``keep`` plus ``out`` = total including each row."""
+
+    def fn(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        total = state.get[0] if state.exists else 0
+        pdf = pd.concat(list(batches), ignore_index=True).sort_values(order, kind="stable")
+        running = pdf[value].fillna(0).astype("int64").cumsum() + total
+        state.update((int(running.iloc[-1]),))
+        result = pdf[keep].copy()
+        result[out] = running.to_numpy()
+        yield result
+
+    return fn
+
+
+def running_count(order: list[str], out: str, keep: list[str]):
+    """State: occurrences so far. Emits ``keep`` plus ``out`` = count including each row."""
+
+    def fn(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        seen = state.get[0] if state.exists else 0
+        pdf = pd.concat(list(batches), ignore_index=True).sort_values(order, kind="stable")
+        counts = pd.Series(range(seen + 1, seen + len(pdf) + 1), dtype="int64")
+        state.update((int(seen + len(pdf)),))
+        result = pdf[keep].reset_index(drop=True)
+        result[out] = counts
+        yield result
+
+    return fn
