@@ -71,3 +71,11 @@ SELECT true AS is_add, CAST(seq AS BIGINT) AS seq, word, CAST(k AS BIGINT) AS cn
 UNION ALL
 SELECT false AS is_add, CAST(seq AS BIGINT) AS seq, word, CAST(k - 1 AS BIGINT) AS cnt FROM k WHERE k > 1
 """
+
+
+# DuckDB: each token with the number of occurrences of its word up to it in arrival order.
+ROLLING_WORD_COUNTS_SQL = f"""
+SELECT line_id, CAST(pos AS INTEGER) AS pos, word,
+       CAST(row_number() OVER (PARTITION BY word ORDER BY seq) AS BIGINT) AS cnt
+FROM ({ARRIVAL_TOKENS_SQL})
+"""

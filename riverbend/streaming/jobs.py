@@ -14,11 +14,8 @@ import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-from riverbend.operators.changelog import emit_changelog
-from riverbend.operators.ordering import global_offsets
 from riverbend.operators.tokens import count_words, explode_tokens
 from riverbend.session import TABLE_SCHEMAS, job_dir, read_table_stream
 from riverbend.streaming import state as st
@@ -97,16 +94,8 @@ def distinct_lines(spark: SparkSession, tables_dir: str, replay_files: int | Non
 
 def rolling_word_counts(spark: SparkSession, tables_dir: str, replay_files: int | None = None) -> DataFrame:
     """One row per token occurrence with the word's count so far, never withdrawn."""
-    toks = explode_tokens(table_stream(spark, tables_dir, "text_lines", replay_files), "words",
-                          ["line_id", "ingest_ts"])
-    counted = toks.groupBy("word").applyInPandasWithState(
-        st.running_count(["ingest_ts", "line_id", "pos"], "cnt", ["line_id", "pos", "word"]),
-        "line_id long, pos int, word string, cnt long",
-        "count long",
-        "append",
-        GroupStateTimeout.NoTimeout,
-    )
-    return _append(counted, "rolling-word-counts")
+    root = _run_word_count_stream(spark, tables_dir, replay_files, "rolling-word-counts")
+    return spark.read.parquet(f"{root}/rolling").select("line_id", "pos", "word", "cnt")
 
 
 def rolling_list_sums(spark: SparkSession, tables_dir: str, replay_files: int | None = None) -> DataFrame:
@@ -189,64 +178,73 @@ def retracted_word_counts(spark: SparkSession, tables_dir: str, replay_files: in
     return sink.read(spark)
 
 
-def changelog_stream(spark: SparkSession, tables_dir: str, replay_files: int | None = None) -> DataFrame:
-    """Emit the word-count changelog while lines stream in.
+def _run_word_count_stream(spark: SparkSession, tables_dir: str, replay_files: int | None, job: str) -> str:
+    """Run the per-token word count stream; returns the folder holding its outputs.
 
-    The running state -- tokens numbered so far and the count of every word -- is a table
-    written next to each batch's output (``state/batch_id=N``), so a retried batch recomputes
-    the same changes from the same previous state and overwrites its own output.
+    Per micro-batch ``N`` it writes, each under ``batch_id=N`` and replacing a retried attempt:
+
+    * ``rolling``: every token with its ``seq`` (place in arrival order over the whole
+      stream) and ``cnt`` (occurrences of its word so far);
+    * ``changes``: the changelog a retract sink receives -- for each token a withdrawal of
+      the old count (unless it is the word's first) and an addition of the new one;
+    * ``state``: the count of every word after the batch, and ``tokens``: tokens so far.
+
+    The state is read back from the previous batch, so a retried batch recomputes the same
+    output. Within a batch the occurrence numbers come from a chunked running count, which
+    keeps hot words from landing in one task.
     """
+    from riverbend.operators.ordering import DEFAULT_CHUNK_ROWS, keyed_running_total
+    from riverbend.plans.changelog_jobs import arrival_tokens
+
     lines = table_stream(spark, tables_dir, "text_lines", replay_files)
-    root, writer = _checkpointed(lines, "changelog-stream")
+    root, writer = _checkpointed(lines, job)
 
     def previous_state(batch_id: int) -> tuple[DataFrame | None, int]:
         try:
-            stored = spark.read.parquet(f"{root}/state").where(F.col("batch_id") < batch_id)
+            stored = spark.read.parquet(f"{root}/tokens").where(F.col("batch_id") < batch_id)
             last = stored.agg(F.max("batch_id")).first()[0]
         except Exception:
             return None, 0
         if last is None:
             return None, 0
-        snap = stored.where(F.col("batch_id") == last).drop("batch_id").checkpoint(eager=True)
-        tokens_before = spark.read.parquet(f"{root}/tokens").where(F.col("batch_id") == last).first()["total"]
-        return snap, int(tokens_before)
+        total = stored.where(F.col("batch_id") == last).first()["total"]
+        counts = spark.read.parquet(f"{root}/state").where(F.col("batch_id") == last).drop("batch_id")
+        return counts, int(total)
 
     def per_batch(df: DataFrame, batch_id: int) -> None:
         counts_before, tokens_before = previous_state(batch_id)
-        from riverbend.plans.changelog_jobs import arrival_tokens
-
         toks = arrival_tokens(df).withColumn("seq", F.col("seq") + tokens_before)
-        toks = toks.checkpoint(eager=True)
-        changes = emit_changelog(toks.select("seq", "word"))
+        ranked = keyed_running_total(toks, ["word"], ["seq"], F.lit(1), F.floor(F.col("seq") / DEFAULT_CHUNK_ROWS),
+                                     out="k")
         if counts_before is not None:
             base = counts_before.select("word", F.col("cnt").alias("_base"))
-            changes = changes.join(base, "word", "left").select(
-                "is_add", "seq", "word", (F.col("cnt") + F.coalesce(F.col("_base"), F.lit(0))).alias("cnt")
-            )
-            # The first occurrence in this batch of a word seen before withdraws its old count.
-            changes = _withdraw_carried(changes, base)
+            ranked = ranked.join(base, "word", "left")
+            cnt = F.col("k") + F.coalesce(F.col("_base"), F.lit(0))
+        else:
+            cnt = F.col("k")
+        rolling = ranked.select("line_id", "pos", "word", "seq", cnt.cast("long").alias("cnt")).checkpoint(eager=True)
+        write_batch(rolling, f"{root}/rolling", batch_id)
+        add = F.struct(F.lit(True).alias("is_add"), F.col("cnt").alias("c"))
+        withdraw = F.struct(F.lit(False).alias("is_add"), (F.col("cnt") - 1).alias("c"))
+        msgs = F.when(F.col("cnt") == 1, F.array(add)).otherwise(F.array(withdraw, add))
+        changes = rolling.select("seq", "word", F.explode(msgs).alias("m")).select(
+            F.col("m.is_add").alias("is_add"), "seq", "word", F.col("m.c").alias("cnt")
+        )
         write_batch(changes, f"{root}/changes", batch_id)
-        batch_counts = toks.groupBy("word").agg(F.count(F.lit(1)).alias("cnt"))
+        batch_counts = rolling.groupBy("word").agg(F.count(F.lit(1)).alias("cnt"))
         merged = batch_counts if counts_before is None else counts_before.unionByName(batch_counts)
         write_batch(merged.groupBy("word").agg(F.sum("cnt").alias("cnt")), f"{root}/state", batch_id)
-        total = tokens_before + toks.count()
+        total = tokens_before + rolling.count()
         write_batch(spark.createDataFrame([(total,)], "total long"), f"{root}/tokens", batch_id)
 
     run_available(writer.foreachBatch(per_batch))
-    return spark.read.parquet(f"{root}/changes").drop("batch_id")
-
+    return root
 
-def _withdraw_carried(changes: DataFrame, base: DataFrame) -> DataFrame:
-    """Adjust a batch changelog computed from zero for words that already had a count.
 
-    From zero, a word's first occurrence in the batch emits only an addition; with a carried
-    count ``c`` it must withdraw ``c`` first. Shifted additions already carry ``c + k``.
-    """
-    firsts = changes.where(F.col("is_add")).groupBy("word").agg(F.min("seq").alias("_first"))
-    carried = firsts.join(base, "word").select(
-        F.lit(False).alias("is_add"), F.col("_first").alias("seq"), "word", F.col("_base").alias("cnt")
-    )
-    return changes.unionByName(carried)
+def changelog_stream(spark: SparkSession, tables_dir: str, replay_files: int | None = None) -> DataFrame:
+    """The word-count changelog emitted while lines stream in (see :func:`_run_word_count_stream`)."""
+    root = _run_word_count_stream(spark, tables_dir, replay_files, "changelog-stream")
+    return spark.read.parquet(f"{root}/changes").select("is_add", "seq", "word", "cnt")
 
 
 # --- stop and resume -------------------------------------------------------------------

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from riverbend.session import job_dir, read_table
@@ -19,15 +22,21 @@ def run_available(writer: DataStreamWriter) -> StreamingQuery:
 
 
 def stage_replay(spark: SparkSession, tables_dir: str, name: str, order: list[str], files: int) -> str:
-    """Copy a table into ``files`` Parquet files cut along ``order``, for a file stream to replay.
+    """Copy a table into ``files`` Parquet folders cut along ``order``, for a file stream to replay.
 
-    File ``i`` holds the ``i``-th range of the order; files are written in one job, so their
-    names sort in range order and a stream with ``maxFilesPerTrigger`` replays the table in
-    order. Returns the folder, below the shared checkpoint folder.
+    The rows are range-partitioned once (and checkpointed); range ``i`` is then written by
+    its own job, one after the other, because a file stream takes files in order of
+    modification time. A stream with ``maxFilesPerTrigger`` then replays the table in order.
+    Returns the folder, below the shared checkpoint folder.
     """
     path = job_dir(spark, f"replay-{name}")
     table = read_table(spark, tables_dir, name)
-    table.repartitionByRange(files, *order).sortWithinPartitions(*order).write.parquet(path)
+    ranged = table.repartitionByRange(files, *order).withColumn("_range", F.spark_partition_id())
+    ranged = ranged.checkpoint(eager=True)
+    for i in range(files):
+        part = ranged.where(F.col("_range") == i).drop("_range").coalesce(1).sortWithinPartitions(*order)
+        part.write.mode("append").parquet(path)
+        time.sleep(0.05)
     return path
 
 

@@ -28,12 +28,23 @@ def running_total(order: list[str], value: str, out: str, keep: list[str]):
     return fn
 
 
-def running_count(order: list[str], out: str, keep: list[str]):
-    """State: occurrences so far. Emits ``keep`` plus ``out`` = count including each row."""
+def running_count(order: list[str], out: str, keep: list[str], position: str | None = None):
+    """State: occurrences so far. Emits ``keep`` plus ``out`` = count including each row.
+
+    With ``position``, rows are items at a position inside records identified by ``order``;
+    identical records delivered twice are told apart by their occurrence number, so each
+    copy's items stay together: record, copy, then position.
+    """
 
     def fn(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         seen = state.get[0] if state.exists else 0
-        pdf = pd.concat(list(batches), ignore_index=True).sort_values(order, kind="stable")
+        pdf = pd.concat(list(batches), ignore_index=True)
+        if position is None:
+            pdf = pdf.sort_values(order, kind="stable")
+        else:
+            pdf = pdf.sort_values([*order, position], kind="stable")
+            pdf["_copy"] = pdf.groupby([*order, position], sort=False).cumcount()
+            pdf = pdf.sort_values([*order, "_copy", position], kind="stable")
         counts = pd.Series(range(seen + 1, seen + len(pdf) + 1), dtype="int64")
         state.update((int(seen + len(pdf)),))
         result = pdf[keep].reset_index(drop=True)

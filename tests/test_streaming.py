@@ -8,7 +8,6 @@ from riverbend.plans import changelog_jobs as cj
 from riverbend.plans import event_jobs as ej
 from riverbend.plans import number_jobs as nj
 from riverbend.plans import text_jobs as tj
-from riverbend.plans.duckdb_text import TEXT_LINE_TOKENS
 from riverbend.streaming import jobs as sj
 from riverbend.streaming.source import custom_source_lines
 from tests.conftest import assert_same, bag, duck, tables_dir
@@ -37,17 +36,11 @@ def test_distinct_lines(spark):
     assert_same(sj.distinct_lines(spark, d, replay_files=3), "SELECT DISTINCT * FROM text_lines", d)
 
 
-def test_rolling_word_counts_single_batch_equals_changelog_adds(spark):
-    d = tables_dir(SMALL)
-    got = sj.rolling_word_counts(spark, d)
-    want = f"""
-    SELECT line_id, CAST(pos AS INTEGER), word,
-           row_number() OVER (PARTITION BY word ORDER BY ingest_ts, line_id, pos) AS cnt
-    FROM ({TEXT_LINE_TOKENS})"""
-    # Copies of a line tie in arrival order; compare per word the multiset of counts.
-    g = bag((r.word, r.cnt) for r in got.collect())
-    w = bag((r[2], r[3]) for r in duck(want, d))
-    assert g == w
+@pytest.mark.parametrize("replay", [None, 3])
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_rolling_word_counts(spark, folder, replay):
+    d = tables_dir(folder)
+    assert_same(sj.rolling_word_counts(spark, d, replay_files=replay), cj.ROLLING_WORD_COUNTS_SQL, d)
 
 
 def test_changelog_stream_equals_batch_changelog(spark):
