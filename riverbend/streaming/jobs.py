@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from riverbend.operators.tokens import count_words, explode_tokens
+from riverbend.plans.duckdb_text import TEXT_LINE_TOKENS
 from riverbend.session import TABLE_SCHEMAS, job_dir, read_table_stream
 from riverbend.streaming import state as st
 from riverbend.streaming.runner import read_back, run_available, stage_replay
@@ -277,3 +278,34 @@ def named_stream_scan(spark: SparkSession, tables_dir: str, name: str = "text_li
     """Register the streamed lines under a name, scan that name, and store what arrives."""
     table_stream(spark, tables_dir, "text_lines").createOrReplaceTempView(name)
     return _append(spark.table(name), "named-stream")
+
+
+# DuckDB statements of the final content of the streams above.
+LINES_PER_SOURCE_SQL = "SELECT source, count(*) AS cnt FROM text_lines GROUP BY source"
+DISTINCT_LINES_SQL = "SELECT DISTINCT line_id, source, event_ts, ingest_ts, words FROM text_lines"
+CLICK_PURCHASE_PAIRS_SQL = """
+SELECT c.event_id AS click_id, p.event_id AS purchase_id, c.user_id,
+       timezone('UTC', c.ts) AS click_ts, timezone('UTC', p.ts) AS purchase_ts
+FROM events AS c JOIN events AS p ON c.user_id = p.user_id
+WHERE c.event_type = 'click' AND p.event_type = 'purchase'
+  AND p.ts >= c.ts AND p.ts <= c.ts + INTERVAL 1 HOUR
+"""
+UPSERTED_WORD_COUNTS_SQL = """
+SELECT word, cnt FROM (
+  SELECT word, cnt, is_add,
+         row_number() OVER (PARTITION BY word ORDER BY seq DESC, is_add DESC, msg_id DESC) AS r
+  FROM (SELECT DISTINCT * FROM retract_messages))
+WHERE r = 1 AND is_add
+"""
+RETRACTED_WORD_COUNTS_SQL = """
+WITH net AS (
+  SELECT word, cnt, CAST(sum(CASE WHEN is_add THEN 1 ELSE -1 END) AS BIGINT) AS net
+  FROM (SELECT DISTINCT * FROM retract_messages) GROUP BY word, cnt
+)
+SELECT word, cnt FROM net, range(net) AS r(i) WHERE net > 0
+"""
+DISTINCT_LINE_WORD_COUNTS_SQL = (
+    "SELECT word, count(*) AS cnt FROM ("
+    + TEXT_LINE_TOKENS.replace("FROM text_lines", "FROM (SELECT DISTINCT * FROM text_lines)")
+    + ") GROUP BY word"
+)
