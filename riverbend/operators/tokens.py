@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from riverbend.functions.text import tokens
+from riverbend.functions.text import normalize_piece, raw_pieces
 
 
 def explode_tokens(df: DataFrame, text: str, keep: list[str]) -> DataFrame:
@@ -15,8 +15,9 @@ def explode_tokens(df: DataFrame, text: str, keep: list[str]) -> DataFrame:
     A generator over a JVM array: no join and no Python. Rows whose text is null or holds no
     token produce nothing, which is the inner lateral join of a row with its tokens.
     """
-    exploded = df.select(*keep, F.posexplode(tokens(text)).alias("pos0", "word"))
-    return exploded.select(*keep, (F.col("pos0") + 1).cast("int").alias("pos"), "word")
+    exploded = df.select(*keep, F.posexplode(raw_pieces(text)).alias("pos0", "piece"))
+    # Normalizing after the explode keeps the per-token work in generated code.
+    return exploded.select(*keep, (F.col("pos0") + 1).cast("int").alias("pos"), normalize_piece("piece").alias("word"))
 
 
 def count_words(token_rows: DataFrame, by: list[str] | None = None) -> DataFrame:

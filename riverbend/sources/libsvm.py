@@ -17,56 +17,63 @@ from riverbend.functions.text import TRIM_CHARS
 
 VALID, SKIPPED, INVALID = "valid", "skipped", "invalid"
 
-# An index:value pair: a positive integer index, a colon, a decimal value.
-PAIR_PATTERN = "^[0-9]+:" + DECIMAL_PATTERN[1:]
 
 
-def _pieces(line: Column) -> Column:
-    trimmed = F.btrim(line, F.lit(TRIM_CHARS))
-    return F.split(trimmed, "[ \t]+", -1)
+_NUMBER = DECIMAL_PATTERN[1:-1]
+# A whole data line: a decimal label, then index:value pairs separated by runs of blanks.
+LINE_PATTERN = "^" + _NUMBER + "([ \t]+[0-9]+:" + _NUMBER + ")*$"
 
 
 def classify_lines(df: DataFrame, line: str = "line") -> DataFrame:
     """Add ``status`` (valid, skipped or invalid) and, for valid lines, ``label``, ``idx``, ``val``.
 
     Skipped lines are not data: null, blank after trimming U+0000..U+0020, or starting with
-    ``#``. A data line is valid when its label is a decimal and every following piece is an
-    ``index:value`` pair with indices from 1, strictly ascending.
+    ``#``. A data line is valid when it is a decimal label followed by ``index:value`` pairs
+    with integer indices from 1, strictly ascending. The shape is checked by one regular
+    expression per line and the indices with array functions, all compiled expressions.
     """
     text = F.col(line)
     trimmed = F.btrim(text, F.lit(TRIM_CHARS))
-    pieces = _pieces(text)
-    pairs = F.slice(pieces, 2, F.greatest(F.size(pieces) - 1, F.lit(0)))
-    idx = F.transform(pairs, lambda p: F.substring_index(p, ":", 1).try_cast("int"))
-    val = F.transform(pairs, lambda p: F.substring_index(p, ":", -1).cast("double"))
-    pairs_ok = F.forall(pairs, lambda p: p.rlike(PAIR_PATTERN))
-    # Indices from 1, strictly ascending; an index too large for an int is not valid.
-    ascending = F.when(F.size(pairs) == 0, F.lit(True)).otherwise(
-        F.forall(idx, lambda i: i.isNotNull())
-        & F.forall(
-            F.sequence(F.lit(1), F.size(pairs)),
-            lambda i: F.when(i == 1, idx[0] >= 1).otherwise(idx[i - 1] > idx[i - 2]),
-        )
+    idx_text = F.regexp_extract_all(trimmed, F.lit("[ \t]([0-9]+):"), 1)
+    idx = idx_text.try_cast("array<int>")
+    val = F.regexp_extract_all(trimmed, F.lit(":([^ \t]+)"), 1).cast("array<double>")
+    ascending = (
+        (F.size(idx) == 0)
+        | ((F.element_at(idx, 1) >= 1) & (F.array_sort(idx) == idx) & (F.size(F.array_distinct(idx)) == F.size(idx)))
     )
-    ok = F.element_at(pieces, 1).rlike(DECIMAL_PATTERN) & pairs_ok
     skipped = text.isNull() | (trimmed == "") | trimmed.startswith("#")
-    valid = F.coalesce(ok, F.lit(False)) & F.coalesce(ascending, F.lit(False))
-    status = F.when(skipped, F.lit(SKIPPED)).when(valid, F.lit(VALID)).otherwise(F.lit(INVALID))
-    staged = df.withColumn("status", status)
+    shape_ok = trimmed.rlike(LINE_PATTERN)
+    staged = df.withColumn(
+        "status",
+        F.when(skipped, F.lit(SKIPPED))
+        # An index too large for an int casts to null, which makes the line invalid.
+        .when(shape_ok & F.coalesce(ascending & F.forall(idx, lambda i: i.isNotNull()), F.lit(False)), F.lit(VALID))
+        .otherwise(F.lit(INVALID)),
+    )
     is_valid = F.col("status") == VALID
+    label = F.regexp_extract(trimmed, "^([^ \t]+)", 1).cast("double")
     return (
-        staged.withColumn("label", F.when(is_valid, F.element_at(pieces, 1).cast("double")))
+        staged.withColumn("label", F.when(is_valid, label))
         .withColumn("idx", F.when(is_valid, idx))
         .withColumn("val", F.when(is_valid, val))
     )
 
 
+# Up to this dimension the dense vector is built from one expression per index.
+EXPLICIT_DIMENSION = 1024
+
+
 def dense_features(classified: DataFrame, d: int) -> DataFrame:
     """Valid lines with ``features``: a dense length-``d`` vector, absent indices 0."""
     valid = classified.where(F.col("status") == VALID)
     lookup = F.map_from_arrays(F.col("idx"), F.col("val"))
-    dense = F.transform(F.sequence(F.lit(1), F.lit(d)), lambda i: F.coalesce(F.element_at(lookup, i), F.lit(0.0)))
-    features = dense if d > 0 else F.array().cast("array<double>")
+    if d == 0:
+        features = F.array().cast("array<double>")
+    elif d <= EXPLICIT_DIMENSION:
+        features = F.array(*[F.coalesce(F.element_at(lookup, F.lit(i)), F.lit(0.0)) for i in range(1, d + 1)])
+    else:
+        features = F.transform(F.sequence(F.lit(1), F.lit(d)),
+                               lambda i: F.coalesce(F.element_at(lookup, i), F.lit(0.0)))
     return valid.withColumn("features", features.cast("array<double>")).drop("idx", "val")
 
 
