@@ -1,9 +1,10 @@
 """Exact k-nearest-neighbour search without pairing every query with every candidate.
 
-Candidates are bucketed along the feature dimension with the widest range. A query first
-compares itself only with candidates in nearby buckets (an equi-join on bucket numbers).
-Its result is exact once its k-th distance is below the distance to the closest bucket it
-has not searched, since no unsearched candidate can then be nearer. Unresolved queries widen
+Candidates are placed in a grid over the (up to two) feature dimensions with the widest
+range. A query first compares itself only with candidates in nearby cells (an equi-join on
+cell numbers). Its result is exact once its k-th distance is below the distance to the
+nearest face of the searched block of cells, since no unsearched candidate can then be
+nearer. Unresolved queries widen
 their search radius and try again; the few left after the last round compare against all
 candidates, so the answer is exact for every query.
 """
@@ -14,13 +15,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-# Search radii (in buckets) tried before the exhaustive fallback.
-RADII = (1, 4, 16, 64)
-# Target candidates per bucket.
-BUCKET_ROWS = 64
+# Search radii (in cells) tried before the exhaustive fallback.
+RADII = (1, 3, 8, 24)
+# Target candidates per grid cell.
+BUCKET_ROWS = 32
+# Number of widest dimensions the grid is laid over.
+GRID_DIMS = 2
 
 
-def _distance(a: str, b: str):
+# Up to this dimension distances are spelled out per element, which Spark compiles.
+EXPLICIT_DIMENSION = 256
+
+
+def _distance(a: str, b: str, d: int):
+    if d <= EXPLICIT_DIMENSION:
+        terms = [(F.col(a)[i] - F.col(b)[i]) * (F.col(a)[i] - F.col(b)[i]) for i in range(d)]
+        total = terms[0]
+        for t in terms[1:]:
+            total = total + t
+        return F.sqrt(total)
     diff = F.zip_with(F.col(a), F.col(b), lambda x, y: (x - y) * (x - y))
     return F.sqrt(F.aggregate(diff, F.lit(0.0), lambda acc, v: acc + v))
 
@@ -41,28 +54,40 @@ def exact_knn(queries: DataFrame, candidates: DataFrame, k: int, id_col: str = "
     stats = c.agg(F.count(F.lit(1)).alias("n"), F.min(F.size("cx")).alias("d")).first()
     n, d = int(stats["n"]), int(stats["d"] or 0)
     if n == 0 or d == 0:
-        return _top_k(q.crossJoin(c.limit(0)).select("query_id", "neighbor_id", F.lit(0.0).alias("distance")), k)
+        pairs = q.crossJoin(c.limit(0)).select("query_id", "neighbor_id", F.lit(0.0).alias("distance"))
+        return _top_k(pairs, k).select("query_id", F.col("rank").cast("int"), "neighbor_id", "distance")
 
     ranges = c.agg(*[(F.max(F.col("cx")[i]) - F.min(F.col("cx")[i])).alias(f"r{i}") for i in range(d)]).first()
-    dim = max(range(d), key=lambda i: ranges[f"r{i}"] or 0.0)
-    spread = float(ranges[f"r{dim}"] or 0.0)
-    width = spread * BUCKET_ROWS / n if spread > 0 else 1.0
-    width = width if width > 0 else 1.0
+    dims = sorted(range(d), key=lambda i: -(ranges[f"r{i}"] or 0.0))[: min(GRID_DIMS, d)]
+    spreads = [max(float(ranges[f"r{i}"] or 0.0), 1e-12) for i in dims]
+    # Cell edge so that a cell holds about BUCKET_ROWS candidates if they were spread evenly.
+    volume = 1.0
+    for sp in spreads:
+        volume *= sp
+    width = (volume * BUCKET_ROWS / n) ** (1.0 / len(dims))
 
-    def bucket(col: str):
-        return F.floor(F.col(col)[dim] / width).cast("long")
+    def cell(col: str, j: int):
+        return F.floor(F.col(col)[dims[j]] / width).cast("long")
 
-    cb = c.withColumn("b", bucket("cx"))
-    pending = q.withColumn("qb", bucket("qx")).withColumn("qv", F.col("qx")[dim])
+    cb = c.select("*", *[cell("cx", j).alias(f"b{j}") for j in range(len(dims))])
+    pending = q.select("*", *[cell("qx", j).alias(f"qb{j}") for j in range(len(dims))],
+                       *[F.col("qx")[dims[j]].alias(f"qv{j}") for j in range(len(dims))])
+    keys = [f"b{j}" for j in range(len(dims))]
     results = []
     for r in RADII:
-        probes = pending.select("*", F.explode(F.sequence(F.col("qb") - r, F.col("qb") + r)).alias("b"))
-        pairs = probes.join(cb, "b").select(
-            "query_id", "neighbor_id", _distance("qx", "cx").alias("distance"), "qb", "qv"
+        probes = pending
+        for j in range(len(dims)):
+            probes = probes.select("*", F.explode(F.sequence(F.col(f"qb{j}") - r, F.col(f"qb{j}") + r)).alias(f"b{j}"))
+        pairs = probes.join(cb, keys).select(
+            "query_id", "neighbor_id", _distance("qx", "cx", d).alias("distance"),
+            *[f"qb{j}" for j in range(len(dims))], *[f"qv{j}" for j in range(len(dims))]
         )
         best = _top_k(pairs, k)
-        # Nearest unsearched bucket edge along the bucketed dimension.
-        margin = F.least(F.col("qv") - (F.col("qb") - r) * width, (F.col("qb") + r + 1) * width - F.col("qv"))
+        # Distance from the query to the nearest face of the searched block of cells.
+        margin = F.least(*[
+            F.least(F.col(f"qv{j}") - (F.col(f"qb{j}") - r) * width, (F.col(f"qb{j}") + r + 1) * width - F.col(f"qv{j}"))
+            for j in range(len(dims))
+        ])
         kth = best.groupBy("query_id").agg(
             F.count(F.lit(1)).alias("found"), F.max("distance").alias("kth"), F.first(margin).alias("margin")
         )
@@ -74,7 +99,7 @@ def exact_knn(queries: DataFrame, candidates: DataFrame, k: int, id_col: str = "
             break
     else:
         # Exact fallback for the remaining queries: compare with every candidate.
-        pairs = pending.crossJoin(c).select("query_id", "neighbor_id", _distance("qx", "cx").alias("distance"))
+        pairs = pending.crossJoin(c).select("query_id", "neighbor_id", _distance("qx", "cx", d).alias("distance"))
         results.append(_top_k(pairs, k).select("query_id", "rank", "neighbor_id", "distance"))
     out = results[0]
     for extra in results[1:]:
