@@ -274,6 +274,25 @@ def resumed_word_counts(spark: SparkSession, tables_dir: str, replay_files: int
     return sink.read(spark)
 
 
+def silence_alerts_stream(spark: SparkSession, tables_dir: str, replay_files: int | None = None,
+                          timeout_minutes: int = 30, delay: str = "0 seconds") -> DataFrame:
+    """Silence alerts by a streaming state function with event-time timers per source.
+
+    Rows later than ``delay`` behind the watermark are dropped, and a timer fires only once the
+    watermark passes it; the batch form in ``riverbend.operators.event_time`` sees all rows
+    and is exact for data delivered out of order.
+    """
+    lines = table_stream(spark, tables_dir, "text_lines", replay_files).where(F.col("event_ts").isNotNull())
+    alerts = lines.select("source", "event_ts").withWatermark("event_ts", delay).groupBy("source").applyInPandasWithState(
+        st.silence_timer(timeout_minutes * 60 * 1_000_000),
+        "source string, last_seen timestamp, alert_at timestamp",
+        "last long",
+        "append",
+        GroupStateTimeout.EventTimeTimeout,
+    )
+    return _append(alerts, "silence-alerts")
+
+
 def named_stream_scan(spark: SparkSession, tables_dir: str, name: str = "text_lines_stream") -> DataFrame:
     """Register the streamed lines under a name, scan that name, and store what arrives."""
     table_stream(spark, tables_dir, "text_lines").createOrReplaceTempView(name)

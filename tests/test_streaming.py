@@ -87,3 +87,27 @@ def test_custom_source_emits_every_row_once(spark):
 def test_named_stream_scan(spark):
     d = tables_dir(SMALL)
     assert_same(sj.named_stream_scan(spark, d), "SELECT * FROM text_lines", d)
+
+
+def test_silence_timers_match_batch_on_ordered_input(spark, tmp_path):
+    import datetime as dt
+
+    from riverbend.operators.event_time import silence_alerts
+    from riverbend.session import TABLE_SCHEMAS
+
+    # Made-up feeds for the test, delivered in event-time order over three files.
+    base = dt.datetime(2024, 3, 1, tzinfo=dt.timezone.utc)
+    minutes = {"a": [0, 10, 50, 55, 120, 125, 126], "b": [5, 6, 40, 200], "c": [300]}
+    rows = sorted(
+        ((i * 10 + j, src, base + dt.timedelta(minutes=m), base + dt.timedelta(minutes=m), "x")
+         for i, (src, ms) in enumerate(minutes.items()) for j, m in enumerate(ms)),
+        key=lambda r: r[2],
+    )
+    folder = tmp_path / "tables"
+    df = spark.createDataFrame(rows, TABLE_SCHEMAS["text_lines"])
+    df.coalesce(1).write.parquet(str(folder / "text_lines.parquet"))
+    got = sj.silence_alerts_stream(spark, str(folder), replay_files=3)
+    want = silence_alerts(df, "source", "event_ts", "line_id", 30)
+    # The stream fires a key's last timer only when later rows move the watermark past it,
+    # which here holds for every timer the batch form fires.
+    assert bag(got.collect()) == bag(want.collect())
