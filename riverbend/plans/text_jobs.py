@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from riverbend.functions.text import NORMALIZE_SQL, PIECES_SQL, normalize_piece, raw_pieces, tokens
 from riverbend.operators.tokens import count_words, explode_tokens, format_counts, top_words
 from riverbend.plans.duckdb_text import TEXT_LINE_TOKENS, WORD_FILE_RECORDS, WORD_FILE_TOKENS, pieces_of, word_of
-from riverbend.session import read_table
+from riverbend.session import read_table, temp_view
 from riverbend.sources.word_files import (
     TYPED_RECORD_FORMAT,
     WORD_FILE_FORMAT,
@@ -63,11 +63,11 @@ LINE_TOKENS_SQL = f"SELECT line_id, CAST(pos AS INTEGER) AS pos, word FROM ({TEX
 
 def lateral_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Inner lateral join of each line with its tokens, written in Spark SQL."""
-    _lines(spark, tables_dir).createOrReplaceTempView("text_lines")
+    view = temp_view(_lines(spark, tables_dir), "text_lines")
     return spark.sql(
         f"""
         SELECT t.line_id, t.source, x.word
-        FROM text_lines AS t,
+        FROM {view} AS t,
              LATERAL (SELECT {NORMALIZE_SQL.format(piece='p')} AS word
                       FROM (SELECT explode({PIECES_SQL.format(text='t.words')}) AS p)) AS x
         """
@@ -95,15 +95,15 @@ def project_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     ``event_day`` is the UTC calendar day computed from epoch microseconds, so it does not
     depend on the session time zone.
     """
-    _lines(spark, tables_dir).createOrReplaceTempView("text_lines")
+    view = temp_view(_lines(spark, tables_dir), "text_lines")
     return spark.sql(
-        """
+        f"""
         SELECT line_id, source, text, event_day, n_chars
         FROM (
           SELECT line_id, source, words AS text,
                  date_from_unix_date(CAST(floor(unix_micros(event_ts) / 86400000000) AS INT)) AS event_day,
                  CAST(char_length(words) AS INT) AS n_chars
-          FROM text_lines
+          FROM {view}
         ) AS projected
         """
     )
@@ -279,11 +279,9 @@ def file_record_tokens_sql(spark: SparkSession, tables_dir: str) -> DataFrame:
     from riverbend.sources.table_functions import register_tokenizer
 
     records, _ = read_records(_word_files(spark, tables_dir), WORD_FILE_FORMAT)
-    records.createOrReplaceTempView("word_records")
+    view = temp_view(records, "word_records")
     name = register_tokenizer(spark)
-    return spark.sql(
-        f"SELECT r.file_id, r.rec_no, t.word FROM word_records AS r, LATERAL {name}(r.words) AS t"
-    )
+    return spark.sql(f"SELECT r.file_id, r.rec_no, t.word FROM {view} AS r, LATERAL {name}(r.words) AS t")
 
 
 FILE_RECORD_TOKENS_SQL = f"SELECT file_id, CAST(rec_no AS INTEGER) AS rec_no, word FROM ({WORD_FILE_TOKENS})"

@@ -10,7 +10,7 @@ from riverbend.operators.changelog import emit_changelog
 from riverbend.operators.ordering import global_offsets
 from riverbend.operators.tokens import count_words, explode_tokens
 from riverbend.plans.duckdb_text import WORD_FILE_TOKENS
-from riverbend.session import job_dir, read_table
+from riverbend.session import job_dir, read_table, temp_view
 from riverbend.sources.sinks import read_delimited, write_delimited
 from riverbend.sources.table_functions import register_tokenizer
 from riverbend.sources.word_files import WORD_FILE_FORMAT, read_records
@@ -42,11 +42,9 @@ def file_word_counts_via_changelog(spark: SparkSession, tables_dir: str) -> Data
     records, _ = read_records(read_table(spark, tables_dir, "word_files"), WORD_FILE_FORMAT)
     numbered = global_offsets(records.withColumn("n_tokens", token_count("words")).where(F.col("n_tokens") > 0),
                               ["file_id", "rec_no"], "n_tokens", out="before")
-    numbered.createOrReplaceTempView("numbered_records")
+    view = temp_view(numbered, "numbered_records")
     name = register_tokenizer(spark)
-    toks = spark.sql(
-        f"SELECT r.before + t.pos AS seq, t.word FROM numbered_records AS r, LATERAL {name}(r.words) AS t"
-    )
+    toks = spark.sql(f"SELECT r.before + t.pos AS seq, t.word FROM {view} AS r, LATERAL {name}(r.words) AS t")
     sink = RetractSink(job_dir(spark, "file-word-changelog"), ["word", "cnt"])
     sink.write(emit_changelog(toks), 0)
     folded = sink.read(spark)

@@ -172,3 +172,13 @@ def job_dir(spark: SparkSession, job: str) -> str:
 def parallelism(spark: SparkSession) -> int:
     """Default parallelism of the session, used where a job needs a block or part count."""
     return max(1, int(spark.sparkContext.defaultParallelism))
+
+
+def temp_view(df: DataFrame, base: str) -> str:
+    """Register ``df`` under a fresh temporary view name starting with ``base`` and return it.
+
+    Fresh names keep library jobs from replacing views the caller registered.
+    """
+    name = f"{base}_{uuid.uuid4().hex[:8]}"
+    df.createOrReplaceTempView(name)
+    return name

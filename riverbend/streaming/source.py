@@ -102,7 +102,16 @@ class TextLinesSource(DataSource):
 
 
 def read_text_lines_stream(spark: SparkSession, path: str, slices: int = 4, buckets: int = 4) -> DataFrame:
-    """Register the source and open a stream over the text lines stored at ``path``."""
+    """Register the source and open a stream over the text lines stored at ``path``.
+
+    The source classes travel to the Python workers by value, so executors need not have
+    this package installed.
+    """
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
     spark.dataSource.register(TextLinesSource)
     return (spark.readStream.format(SOURCE_NAME).option("path", path)
             .option("slices", slices).option("buckets", buckets).load())
