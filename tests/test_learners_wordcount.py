@@ -57,3 +57,12 @@ def test_iterated_weights_lower_the_objective(spark):
     three = lj.iterated_weights(spark, d, rounds=3).first()
     assert three["round"] == 3 and one["round"] == 1
     assert len(three.weights) == 4
+
+
+def test_knn_exhaustive_fallback(spark, monkeypatch):
+    # With no widening rounds left, every query goes through the exact fallback.
+    from riverbend.ml import knn
+
+    monkeypatch.setattr(knn, "RADII", (0,))
+    d = tables_dir("sf0.001")
+    assert_same(lj.nearest_training_vectors(spark, d), lj.NEAREST_TRAINING_VECTORS_SQL, d)

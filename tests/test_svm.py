@@ -101,3 +101,19 @@ def test_objective_close_to_linear_svc(spark):
     # Dual ascent improves on zero and comes within a modest gap of the converged solver.
     assert ours_obj < zero_obj
     assert ours_obj <= ref_obj * 1.5 + 1e-6
+
+
+def test_dual_table_path_equals_driver_path(spark, monkeypatch):
+    # Above a draw-count limit the duals live in a Spark table instead of the task closure.
+    from riverbend.ml import svm as svm_mod
+
+    df = _toy(spark, bias=True)
+    args = dict(blocks=2, iterations=12, local_iterations=3, regularization=0.05, stepsize=1.0, seed=11)
+    small = LinearSvm(**args).fit(df)
+    monkeypatch.setattr(svm_mod, "DRIVER_DUALS", 0)
+    monkeypatch.setattr(svm_mod, "CHECKPOINT_EVERY", 5)
+    large = LinearSvm(**args).fit(df)
+    assert np.allclose(small.weights, large.weights)
+    a = {r.id: r.alpha for r in small.duals.collect()}
+    b = {r.id: r.alpha for r in large.duals.collect()}
+    assert a.keys() == b.keys() and all(abs(a[i] - b[i]) < 1e-12 for i in a)
