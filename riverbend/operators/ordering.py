@@ -102,30 +102,33 @@ def keyed_running_total(
 
     ``chunk`` must not decrease along ``order`` within a key (for example ``pos div C`` or
     ``seq div C``); it bounds how many rows one window task sees. ``inclusive=False`` sums
-    only the rows strictly before. Keys compare null-safe.
+    only the rows strictly before. Null keys form their own group.
+
+    Keys are carried as plain columns (a value with nulls replaced, plus a null flag), so the
+    window inside chunks and the join with the chunk offsets share one hash partitioning:
+    the big side is shuffled once even when the offsets table is too large to broadcast.
     """
     v = F.col(value) if isinstance(value, str) else value
+    kv = [f"_kv{i}" for i in range(len(keys))]
+    kn = [f"_kn{i}" for i in range(len(keys))]
     staged = df.withColumn("_v", v.cast("long")).withColumn("_chunk", chunk.cast("long"))
+    for i, k in enumerate(keys):
+        staged = staged.withColumn(kv[i], F.coalesce(F.col(k).cast("string"), F.lit(""))).withColumn(
+            kn[i], F.col(k).isNull()
+        )
+    group = [*kv, *kn]
 
-    chunk_tot = staged.groupBy(*keys, "_chunk").agg(F.sum("_v").alias("_ctot"))
-    before_chunk = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
-    chunk_off = chunk_tot.select(
-        *[F.col(k).alias(f"_k_{k}") for k in keys],
-        F.col("_chunk").alias("_k_chunk"),
-        F.coalesce(F.sum("_ctot").over(before_chunk), F.lit(0)).alias("_coff"),
-    )
+    chunk_tot = staged.groupBy(*group, "_chunk").agg(F.sum("_v").alias("_ctot"))
+    before_chunk = Window.partitionBy(*group).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    chunk_off = chunk_tot.select(*group, "_chunk", F.coalesce(F.sum("_ctot").over(before_chunk), F.lit(0)).alias("_coff"))
 
     end = 0 if inclusive else -1
-    in_chunk = Window.partitionBy(*keys, "_chunk").orderBy(*order).rowsBetween(Window.unboundedPreceding, end)
+    in_chunk = Window.partitionBy(*group, "_chunk").orderBy(*order).rowsBetween(Window.unboundedPreceding, end)
     rows = staged.withColumn("_inner", F.coalesce(F.sum("_v").over(in_chunk), F.lit(0)))
 
-    cond = reduce(
-        lambda a, b: a & b,
-        [rows[k].eqNullSafe(chunk_off[f"_k_{k}"]) for k in keys] + [rows["_chunk"] == chunk_off["_k_chunk"]],
-    )
-    joined = rows.join(chunk_off, cond)
+    joined = rows.join(chunk_off, [*group, "_chunk"])
     result = joined.withColumn(out, (F.col("_coff") + F.col("_inner")).cast("long"))
-    return result.drop("_v", "_chunk", "_ctot", "_coff", "_inner", "_k_chunk", *[f"_k_{k}" for k in keys])
+    return result.drop("_v", "_chunk", "_coff", "_inner", *group)
 
 
 def smallest_per_key(
