@@ -30,6 +30,11 @@ def count_words(token_rows: DataFrame, by: list[str] | None = None) -> DataFrame
     return token_rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("cnt"))
 
 
+def word_counts(lines: DataFrame, text: str = "words") -> DataFrame:
+    """Word counts of text lines: ``word, cnt``. The same plan runs on batch and streaming input."""
+    return count_words(explode_tokens(lines, text, []))
+
+
 def top_words(counts: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` most frequent words: ``rank``, ``word``, ``cnt``; ties go to the smaller word.
 

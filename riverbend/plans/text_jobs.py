@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riverbend.functions.text import NORMALIZE_SQL, PIECES_SQL, normalize_piece, raw_pieces, tokens
-from riverbend.operators.tokens import count_words, explode_tokens, format_counts, top_words
+from riverbend.operators.tokens import count_words, explode_tokens, format_counts, top_words, word_counts
 from riverbend.plans.duckdb_text import TEXT_LINE_TOKENS, WORD_FILE_RECORDS, WORD_FILE_TOKENS, pieces_of, word_of
 from riverbend.session import read_table, temp_view
 from riverbend.sources.word_files import (
@@ -165,7 +165,7 @@ COUNT_LINES_SQL = "SELECT count(*) AS n FROM text_lines"
 
 def line_word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Word counts over all lines (the batch form of the streaming result table)."""
-    return count_words(_line_tokens(spark, tables_dir, []))
+    return word_counts(_lines(spark, tables_dir))
 
 
 WORD_COUNTS_SQL = f"SELECT word, count(*) AS cnt FROM ({TEXT_LINE_TOKENS}) GROUP BY word"

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-from riverbend.operators.tokens import count_words, explode_tokens
+from riverbend.operators.tokens import explode_tokens, word_counts
 from riverbend.plans.duckdb_text import TEXT_LINE_TOKENS
 from riverbend.session import TABLE_SCHEMAS, job_dir, read_table_stream
 from riverbend.streaming import state as st
@@ -58,11 +58,6 @@ def lines_per_source(spark: SparkSession, tables_dir: str, replay_files: int | N
     return sink.read(spark)
 
 
-def word_counts(lines: DataFrame) -> DataFrame:
-    """Word counts of text lines; the same code runs on a batch or a streaming DataFrame."""
-    return count_words(explode_tokens(lines, "words", []))
-
-
 def word_count_table(spark: SparkSession, tables_dir: str, replay_files: int | None = None) -> DataFrame:
     """Word counts of the streamed lines in a result table updated every micro-batch."""
     counts = word_counts(table_stream(spark, tables_dir, "text_lines", replay_files))

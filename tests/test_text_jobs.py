@@ -71,3 +71,25 @@ def test_sql_function_and_dataframe_form_agree(spark):
     rows = sorted(via_sql.collect())
     assert rows == sorted(via_api.collect())
     assert [r.word for r in rows] == ["hello", "flink", "hi", "apache", "flink"]
+
+
+def test_landed_files_read_as_a_stream(spark, tmp_path):
+    from riverbend.session import job_dir, read_table
+    from riverbend.sources.word_files import WORD_FILE_FORMAT, read_delimited_files, read_records
+    from riverbend.streaming.runner import run_available
+
+    d = tables_dir("sf0.001")
+    files = read_table(spark, d, "word_files").select("file_id", "body").collect()
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    for r in files:
+        (landing / f"{r.file_id}.txt").write_bytes(r.body.encode("utf-8"))
+    records, quarantine = read_delimited_files(spark, str(landing), WORD_FILE_FORMAT, stream=True)
+    out = job_dir(spark, "landed-stream")
+    run_available(records.writeStream.option("checkpointLocation", f"{out}/ck").format("parquet")
+                  .option("path", f"{out}/data"))
+    got = sorted((int(r.path.rsplit("/", 1)[1].split(".")[0]), r.rec_no, r.words)
+                 for r in spark.read.parquet(f"{out}/data").collect())
+    want_df, _ = read_records(read_table(spark, d, "word_files"), WORD_FILE_FORMAT)
+    want = sorted((r.file_id, r.rec_no, r.words) for r in want_df.collect())
+    assert got == want
