@@ -218,8 +218,10 @@ def _run_word_count_stream(spark: SparkSession, tables_dir: str, replay_files: i
             cnt = F.col("k") + F.coalesce(F.col("_base"), F.lit(0))
         else:
             cnt = F.col("k")
-        rolling = ranked.select("line_id", "pos", "word", "seq", cnt.cast("long").alias("cnt")).checkpoint(eager=True)
-        write_batch(rolling, f"{root}/rolling", batch_id)
+        # Written once, then read back: the stored batch feeds the changelog and the state.
+        write_batch(ranked.select("line_id", "pos", "word", "seq", cnt.cast("long").alias("cnt")),
+                    f"{root}/rolling", batch_id)
+        rolling = spark.read.parquet(f"{root}/rolling/batch_id={batch_id}")
         add = F.struct(F.lit(True).alias("is_add"), F.col("cnt").alias("c"))
         withdraw = F.struct(F.lit(False).alias("is_add"), (F.col("cnt") - 1).alias("c"))
         msgs = F.when(F.col("cnt") == 1, F.array(add)).otherwise(F.array(withdraw, add))
