@@ -19,7 +19,9 @@ How it runs on Spark:
   generated up front, joined to their rows in one pass over the training data, and
   checkpointed: later rounds touch only drawn rows, whatever the size of the data;
 * each round is one pass over the round's draws, already partitioned by block, running the
-  per-block solver in ``mapInPandas`` with ``w`` shipped in the closure; the per-block changes (K rows of at most H duals and
+  per-block solver in ``mapInPandas`` with ``w`` shipped in the closure; optionally (when the
+  block partitions fit in the task slots and executors are fixed) all rounds run in one
+  barrier stage where tasks ``allGather`` their weight changes and duals stay in task memory; the per-block changes (K rows of at most H duals and
   one weight vector each) return to the driver, and the dual values live in a Spark table
   whose lineage is cut every few rounds.
 """
@@ -124,6 +126,49 @@ def _local_solver(w: np.ndarray, lam_n: float, known: dict[int, float] | None =
     return solve
 
 
+def _barrier_rounds(w0: np.ndarray, lam_n: float, scale: float, rounds: int):
+    """All rounds inside one barrier stage: blocks exchange weight changes with ``allGather``.
+
+    Every task holds whole blocks (the draws are partitioned by block) and the duals of its
+    rows, so only one weight vector per task crosses the network per round. Each task ends
+    with the same weights; task 0 emits them, every task emits its rows' duals.
+    """
+
+    def run(rows):
+        import json
+
+        from pyspark import BarrierTaskContext
+
+        ctx = BarrierTaskContext.get()
+        by_round: dict[int, dict[int, list]] = {}
+        for r in rows:
+            by_round.setdefault(r["round"], {}).setdefault(r["block_id"], []).append(r)
+        w = w0.copy()
+        alpha: dict[int, float] = {}
+        for t in range(rounds):
+            local = np.zeros_like(w)
+            for block, draws in by_round.get(t, {}).items():
+                pdf = pd.DataFrame({
+                    "block_id": [block] * len(draws),
+                    "step": [d["step"] for d in draws],
+                    "id": [d["id"] for d in draws],
+                    "y": [d["y"] for d in draws],
+                    "x": [d["x"] for d in draws],
+                })
+                out = _local_solver(w, lam_n, alpha)(pdf)
+                for i, a in zip(out["ids"].iloc[0], out["dalphas"].iloc[0]):
+                    alpha[int(i)] = alpha.get(int(i), 0.0) + scale * float(a)
+                local += np.asarray(out["dw"].iloc[0], dtype=float)
+            gathered = ctx.allGather(json.dumps(local.tolist()))
+            w = w + scale * np.sum([np.asarray(json.loads(g), dtype=float) for g in gathered], axis=0)
+        if ctx.partitionId() == 0:
+            yield ("w", -1, 0.0, [float(v) for v in w])
+        for i, a in alpha.items():
+            yield ("a", int(i), float(a), None)
+
+    return run
+
+
 class LinearSvmModel(Model):
     """Weights of a trained linear SVM; scores rows and classifies them against a threshold."""
 
@@ -157,18 +202,21 @@ class LinearSvm(Estimator):
 
     Input rows carry a unique ``id_col``, a label ``label_col`` of exactly +1.0 or -1.0 and a
     finite feature array. ``fit(df, {...})`` overrides take precedence over the settings given
-    to the constructor.
+    to the constructor. ``barrier=True`` runs all rounds in one barrier stage where the block
+    partitions fit in the task slots; each ``allGather`` costs about as much as a small job
+    (0.65-0.9 s against about 0.2 s per round job on local[8]), so one job per round is the default.
     """
 
     def __init__(self, blocks: int | None = None, iterations: int = 10, local_iterations: int = 10,
                  regularization: float = 1.0, stepsize: float = 1.0, seed: int | None = None,
                  threshold: float = 0.0, output_decision: bool = False,
-                 id_col: str = "id", label_col: str = "y", features_col: str = "features"):
+                 id_col: str = "id", label_col: str = "y", features_col: str = "features",
+                 barrier: bool = False):
         super().__init__()
         self.settings = dict(blocks=blocks, iterations=iterations, local_iterations=local_iterations,
                              regularization=regularization, stepsize=stepsize, seed=seed, threshold=threshold,
                              output_decision=output_decision, id_col=id_col, label_col=label_col,
-                             features_col=features_col)
+                             features_col=features_col, barrier=barrier)
 
     def fit(self, dataset: DataFrame, params: dict | None = None) -> LinearSvmModel:
         return self._fit_with(dataset, **(params or {}))
@@ -267,6 +315,10 @@ class LinearSvm(Estimator):
         alphas: DataFrame | None = None
         spark = rows.sparkSession
         n_draws = k * int(s["iterations"]) * int(s["local_iterations"])
+        if s["barrier"] and self._barrier_ok(spark, drawn):
+            w, duals = self._fit_barrier(drawn, d, lam_n, scale, int(s["iterations"]))
+            duals = rows.select("id").join(duals, "id", "left").fillna({"alpha": 0.0})
+            return LinearSvmModel(w, s["threshold"], s["output_decision"], s["features_col"], duals=duals, n=n)
         known: dict[int, float] | None = {} if n_draws <= DRIVER_DUALS else None
         for t in range(int(s["iterations"])):
             # One row per block: at most K rows of H ids each, bounded by the settings.
@@ -292,6 +344,30 @@ class LinearSvm(Estimator):
             duals = rows.select("id").join(alphas, "id", "left").fillna({"alpha": 0.0})
         return LinearSvmModel(w, s["threshold"], s["output_decision"], s["features_col"], duals=duals, n=n)
 
+    @staticmethod
+    def _barrier_ok(spark: SparkSession, drawn: DataFrame) -> bool:
+        """A barrier stage needs every task running at once and a fixed set of executors."""
+        conf = spark.sparkContext.getConf()
+        if conf.get("spark.dynamicAllocation.enabled", "false").lower() == "true":
+            return False
+        return drawn.rdd.getNumPartitions() <= spark.sparkContext.defaultParallelism
+
+    @staticmethod
+    def _fit_barrier(drawn: DataFrame, d: int, lam_n: float, scale: float, rounds: int):
+        import sys
+
+        from pyspark import cloudpickle
+
+        # The task code travels by value, so executors need not have this package installed.
+        cloudpickle.register_pickle_by_value(sys.modules[__name__])
+        spark = drawn.sparkSession
+        out = drawn.rdd.barrier().mapPartitions(_barrier_rounds(np.zeros(d), lam_n, scale, rounds))
+        frame = spark.createDataFrame(out, "kind string, id bigint, alpha double, w array<double>")
+        frame = frame.checkpoint(eager=True)
+        w = np.asarray(frame.where(F.col("kind") == "w").first()["w"], dtype=float)
+        duals = frame.where(F.col("kind") == "a").select("id", "alpha")
+        return w, duals
+
     def first_round(self, dataset: DataFrame, **overrides) -> DataFrame:
         """One round from zero weights with one draw per block: ``block_id, drawn_id, alpha, delta``."""
         s = self._settings({**overrides, "iterations": 1, "local_iterations": 1})

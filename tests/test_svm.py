@@ -117,3 +117,18 @@ def test_dual_table_path_equals_driver_path(spark, monkeypatch):
     a = {r.id: r.alpha for r in small.duals.collect()}
     b = {r.id: r.alpha for r in large.duals.collect()}
     assert a.keys() == b.keys() and all(abs(a[i] - b[i]) < 1e-12 for i in a)
+
+
+def test_barrier_stage_equals_round_by_round(spark):
+    d = tables_dir("sf0.001")
+    valid, _ = vj.valid_rows(spark, d)
+    train = valid.where(F.col("split") == "train").select(
+        F.col("vec_id").alias("id"), F.when(F.col("label") > 0, 1.0).otherwise(-1.0).alias("y"), "features"
+    )
+    args = dict(blocks=3, iterations=15, local_iterations=4, regularization=0.01, stepsize=1.0, seed=5)
+    one_job = LinearSvm(barrier=True, **args).fit(train)
+    per_round = LinearSvm(**args).fit(train)
+    assert np.allclose(one_job.weights, per_round.weights, rtol=1e-9, atol=1e-12)
+    a = {r.id: r.alpha for r in one_job.duals.collect()}
+    b = {r.id: r.alpha for r in per_round.duals.collect()}
+    assert a.keys() == b.keys() and all(abs(a[i] - b[i]) < 1e-9 for i in a)
