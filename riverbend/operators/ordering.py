@@ -16,8 +16,6 @@ explicit ordering columns. Two patterns recur:
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window

@@ -5,7 +5,6 @@ from __future__ import annotations
 import pytest
 
 from riverbend.plans import changelog_jobs as cj
-from riverbend.plans import event_jobs as ej
 from riverbend.plans import number_jobs as nj
 from riverbend.plans import text_jobs as tj
 from riverbend.streaming import jobs as sj

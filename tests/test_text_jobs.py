@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import pytest
-from pyspark.sql import functions as F
 
 from riverbend.functions.text import raw_pieces, tokens
 from riverbend.plans import text_jobs as tj

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import pytest
-from pyspark.sql import functions as F
 
 from riverbend.functions.numbers import is_decimal
 from riverbend.plans import record_jobs as rj
