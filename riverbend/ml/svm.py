@@ -36,7 +36,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from riverbend.functions.vectors import above, all_finite_numbers, dot
-from riverbend.operators.vectors import assign_blocks, dimension_check
+from riverbend.operators.vectors import assign_blocks
 from riverbend.session import parallelism
 
 # Draw generator: arithmetic modulo the prime 2^31 - 1 with multiplier 48271, mixed by a
@@ -240,20 +240,23 @@ class LinearSvm(Estimator):
             F.col(s["label_col"]).cast("double").alias("y"),
             F.col(s["features_col"]).alias("x"),
         )
-        checked = dimension_check(rows.withColumn("features", F.col("x")), "features")
-        bad = rows.agg(
+        # One aggregation checks sizes, labels and features together: a single pass over the data.
+        stats = rows.agg(
             F.count(F.lit(1)).alias("n"),
+            F.min(F.size("x")).alias("lo"),
+            F.max(F.size("x")).alias("hi"),
             F.count(F.when(F.col("y").isNull() | ~F.col("y").isin(1.0, -1.0), 1)).alias("bad_labels"),
             F.count(F.when(F.col("x").isNull() | ~all_finite_numbers("x"), 1)).alias("bad_features"),
         ).first()
-        if bad["n"] == 0:
+        if stats["n"] == 0:
             raise ValueError("cannot train on an empty data set")
-        if bad["bad_labels"]:
-            raise ValueError(f"{bad['bad_labels']} rows have a label other than +1.0 or -1.0")
-        if bad["bad_features"]:
-            raise ValueError(f"{bad['bad_features']} rows have missing, null or NaN features")
-        d = int(checked.first()["dim"])
-        return rows, int(bad["n"]), d
+        if stats["bad_features"]:
+            raise ValueError(f"{stats['bad_features']} rows have missing, null or NaN features")
+        if stats["lo"] != stats["hi"]:
+            raise ValueError(f"feature vectors differ in size: {stats['lo']} and {stats['hi']}")
+        if stats["bad_labels"]:
+            raise ValueError(f"{stats['bad_labels']} rows have a label other than +1.0 or -1.0")
+        return rows, int(stats["n"]), int(stats["lo"])
 
     def _draws(self, spark: SparkSession, n: int, k: int, rounds: int, local: int, seed: int) -> DataFrame:
         per_block = rounds * local
