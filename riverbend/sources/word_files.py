@@ -92,6 +92,9 @@ def read_records(
     records = classified.where(F.col("kind") == KEPT).select(
         F.col(file_key), "rec_no", F.col("record").alias("words")
     )
+    if file_key == "file_id":
+        # Bound to the declared one-field record schema (types and column order).
+        records = records.to(RECORD_SCHEMA)
     quarantine = classified.where(F.col("kind") == MALFORMED).select(F.col(file_key), "rec_no", "record")
     return records, quarantine
 

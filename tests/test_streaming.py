@@ -64,8 +64,9 @@ def test_resume_after_stop(spark):
     assert_same(sj.resumed_word_counts(spark, d, replay_files=4), want, d)
 
 
-def test_click_purchase_pairs(spark):
-    d = tables_dir(SMALL)
+@pytest.mark.parametrize("folder", [SMALL, "odd"])
+def test_click_purchase_pairs(spark, folder):
+    d = tables_dir(folder)
     sql = """
     SELECT c.event_id, p.event_id, c.user_id, timezone('UTC', c.ts), timezone('UTC', p.ts)
     FROM events c JOIN events p ON c.user_id = p.user_id
