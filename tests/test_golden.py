@@ -15,8 +15,8 @@ from riverbend.streaming import jobs as sj
 from riverbend.streaming.sinks import RetractSink, UpsertSink
 
 # The example word file of a word-count walkthrough: header, then three records.
-BODY = "words$Hello Flink$Hi, Apache Flink$Apache FlinkBook"
-LINES = ["Hello Flink", "Hi, Apache Flink", "Apache FlinkBook"]
+BODY = "words$Hello Spark$Hi, Apache Spark$Apache SparkBook"
+LINES = ["Hello Spark", "Hi, Apache Spark", "Apache SparkBook"]
 
 
 def test_word_file_gives_the_five_final_counts(spark):
@@ -26,7 +26,7 @@ def test_word_file_gives_the_five_final_counts(spark):
     assert [r.words for r in records.orderBy("rec_no").collect()] == LINES
     assert quarantine.count() == 0
     counts = sorted(map(tuple, count_words(explode_tokens(records, "words", [])).collect()))
-    assert counts == [("apache", 2), ("flink", 2), ("flinkbook", 1), ("hello", 1), ("hi", 1)]
+    assert counts == [("apache", 2), ("hello", 1), ("hi", 1), ("spark", 2), ("sparkbook", 1)]
     report = validate_files(files).first()
     assert (report.header, report.records, report.kept) == ("words", 3, 3)
 
@@ -38,7 +38,7 @@ def test_stream_gives_the_seven_rolling_counts(spark, tmp_path):
     spark.createDataFrame(rows, TABLE_SCHEMAS["text_lines"]).coalesce(1).write.parquet(str(folder / "text_lines.parquet"))
     got = sj.rolling_word_counts(spark, str(folder), replay_files=3).orderBy("line_id", "pos").collect()
     assert [(r.word, r.cnt) for r in got] == [
-        ("hello", 1), ("flink", 1), ("hi", 1), ("apache", 1), ("flink", 2), ("apache", 2), ("flinkbook", 1)
+        ("hello", 1), ("spark", 1), ("hi", 1), ("apache", 1), ("spark", 2), ("apache", 2), ("sparkbook", 1)
     ]
 
 

@@ -60,16 +60,16 @@ def test_divisor_sum_matches_brute_force(spark):
 def test_word_count_changelog_of_three_lines(spark):
     # The three example lines of a word-count walkthrough, one token per seq.
     toks = spark.createDataFrame(
-        [(i + 1, w) for i, w in enumerate("hello flink hi apache flink apache flinkbook".split())], "seq long, word string"
+        [(i + 1, w) for i, w in enumerate("hello spark hi apache spark apache sparkbook".split())], "seq long, word string"
     )
     got = sorted(emit_changelog(toks).collect(), key=lambda r: (r.seq, r.is_add))
     assert [(r.is_add, r.word, r.cnt) for r in got] == [
-        (True, "hello", 1), (True, "flink", 1), (True, "hi", 1), (True, "apache", 1),
-        (False, "flink", 1), (True, "flink", 2), (False, "apache", 1), (True, "apache", 2), (True, "flinkbook", 1),
+        (True, "hello", 1), (True, "spark", 1), (True, "hi", 1), (True, "apache", 1),
+        (False, "spark", 1), (True, "spark", 2), (False, "apache", 1), (True, "apache", 2), (True, "sparkbook", 1),
     ]
     folded = fold_changelog(emit_changelog(toks), ["word", "cnt"])
     assert sorted(tuple(r) for r in folded.collect()) == [
-        ("apache", 2), ("flink", 2), ("flinkbook", 1), ("hello", 1), ("hi", 1)
+        ("apache", 2), ("hello", 1), ("hi", 1), ("spark", 2), ("sparkbook", 1)
     ]
 
 
