@@ -10,6 +10,7 @@ table's files as they are.
 
 from __future__ import annotations
 
+import logging
 import time
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +24,8 @@ from riverbend.streaming import state as st
 from riverbend.streaming.runner import read_back, run_available, stage_replay
 from riverbend.streaming.sinks import RetractSink, UpsertSink, write_batch
 
+LOG = logging.getLogger(__name__)
+
 ARRIVAL = {"text_lines": ["ingest_ts", "line_id"], "number_lists": ["list_id", "pos", "num_id"],
            "retract_messages": ["batch_id", "seq", "msg_id"], "events": ["event_id"]}
 
@@ -290,6 +293,41 @@ def silence_alerts_stream(spark: SparkSession, tables_dir: str, replay_files: in
     return _append(alerts, "silence-alerts")
 
 
+def watermarked_hourly_lines(spark: SparkSession, tables_dir: str, replay_files: int | None = None,
+                             delay: str = "10 minutes") -> tuple[DataFrame, int]:
+    """Hourly lines per source on a stream with an event-time watermark of ``delay``.
+
+    Spark moves the watermark once per micro-batch, from the largest event time seen so far,
+    and drops rows whose window has already closed. Returns the final upsert table
+    (``source, window_start, lines``) and the number of rows the watermark dropped, summed
+    from the query's state-operator metrics.
+    """
+    lines = table_stream(spark, tables_dir, "text_lines", replay_files).where(F.col("event_ts").isNotNull())
+    counts = (
+        lines.withWatermark("event_ts", delay)
+        .groupBy("source", F.window("event_ts", "1 hour").alias("w"))
+        .agg(F.count(F.lit(1)).alias("lines"))
+        .select("source", F.col("w.start").alias("window_start"), "lines")
+    )
+    root, writer = _checkpointed(counts, "watermarked-hourly")
+    sink = UpsertSink(f"{root}/table", ["source", "window_start"])
+    query = run_available(writer.outputMode("update").foreachBatch(sink.write))
+    dropped = sum(
+        int(op.get("numRowsDroppedByWatermark", 0))
+        for progress in query.recentProgress
+        for op in progress.get("stateOperators", [])
+    )
+    return sink.read(spark), dropped
+
+
+def watermarked_hourly_line_counts(spark: SparkSession, tables_dir: str,
+                                   replay_files: int | None = None) -> DataFrame:
+    """The accepted hourly counts of :func:`watermarked_hourly_lines`; the drop count is logged."""
+    accepted, dropped = watermarked_hourly_lines(spark, tables_dir, replay_files)
+    LOG.info("rows dropped by the ten-minute watermark: %d", dropped)
+    return accepted
+
+
 def named_stream_scan(spark: SparkSession, tables_dir: str, name: str = "text_lines_stream") -> DataFrame:
     """Register the streamed lines under a name, scan that name, and store what arrives."""
     table_stream(spark, tables_dir, "text_lines").createOrReplaceTempView(name)

@@ -111,3 +111,12 @@ def test_silence_timers_match_batch_on_ordered_input(spark, tmp_path):
     # The stream fires a key's last timer only when later rows move the watermark past it,
     # which here holds for every timer the batch form fires.
     assert bag(got.collect()) == bag(want.collect())
+
+
+def test_watermark_drops_are_counted(spark):
+    d = tables_dir(SMALL)
+    accepted, dropped = sj.watermarked_hourly_lines(spark, d, replay_files=4)
+    total = duck("SELECT count(*) FROM text_lines WHERE event_ts IS NOT NULL", d)[0][0]
+    kept = sum(r.lines for r in accepted.collect())
+    assert kept + dropped == total
+    assert dropped >= 0
