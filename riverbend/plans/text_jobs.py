@@ -204,14 +204,18 @@ FROM ({WORD_COUNTS_SQL})
 """
 
 
-def insert_word_counts(spark: SparkSession, tables_dir: str, table: str = "word_count_sink") -> DataFrame:
+def insert_word_counts(spark: SparkSession, tables_dir: str, table: str | None = None) -> DataFrame:
     """Insert word counts into a pre-declared ``(word, count)`` table, binding by position.
 
-    The sink is a temporary view over an in-memory table declared up front; ``insertInto``
-    binds the query's ``cnt`` column to the sink's ``count`` column by position.
+    The sink is an external Parquet table declared up front (by default under a fresh name
+    and folder); ``insertInto`` binds the query's ``cnt`` column to the sink's ``count``
+    column by position.
     """
+    import uuid
+
     from riverbend.sources.sinks import declare_table, insert_by_position
 
+    table = table or f"word_count_sink_{uuid.uuid4().hex[:8]}"
     declare_table(spark, table, "word STRING, count BIGINT")
     insert_by_position(line_word_counts(spark, tables_dir), table)
     return spark.table(table)
