@@ -7,6 +7,8 @@ import datetime as dt
 import numpy as np
 import pytest
 
+from pyspark.sql import functions as F
+
 from riverbend.ml.svm import LinearSvm
 from riverbend.operators.tokens import count_words, explode_tokens
 from riverbend.session import TABLE_SCHEMAS, job_dir
@@ -70,3 +72,29 @@ def test_score_equal_to_threshold_is_negative(spark):
     got = {r.id: (r.score, r.prediction) for r in LinearSvmModel([1.0, 1.0], threshold=0.0).transform(df).collect()}
     assert got == {1: (0.0, -1.0), 2: (2.0, 1.0)}
     assert np.isclose(got[2][0], 2.0)
+
+
+def test_compacted_sinks_read_the_same(spark):
+    retract = RetractSink(job_dir(spark, "compact-retract"), ["word", "cnt"])
+    upsert = UpsertSink(job_dir(spark, "compact-upsert"), ["word"])
+    batches = [
+        [(True, "a", 1), (True, "b", 1)],
+        [(False, "a", 1), (True, "a", 2), (False, "c", 4)],
+        [(True, "c", 4), (True, "b", 1)],
+        [(False, "b", 1)],
+    ]
+    schema = "is_add boolean, word string, cnt long"
+    before = None
+    for i, rows in enumerate(batches):
+        df = spark.createDataFrame(rows, schema)
+        retract.write(df, i)
+        upsert.write(df.where(F.col("is_add")).select("word", "cnt"), i)
+        if i == 1:
+            before = (sorted(map(tuple, retract.read(spark).collect())), sorted(map(tuple, upsert.read(spark).collect())))
+            retract.compact(spark, 1)
+            upsert.compact(spark, 1)
+            after = (sorted(map(tuple, retract.read(spark).collect())), sorted(map(tuple, upsert.read(spark).collect())))
+            assert before == after
+    # c is withdrawn in batch 1 and added in batch 2: a net of zero, so no row.
+    assert sorted(map(tuple, retract.read(spark).collect())) == [("a", 2), ("b", 1)]
+    assert sorted(map(tuple, upsert.read(spark).collect())) == [("a", 2), ("b", 1), ("c", 4)]
