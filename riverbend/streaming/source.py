@@ -1,7 +1,9 @@
 """A user-written, replayable stream source of text lines (Python Data Source API).
 
 Offsets are slice numbers: the ingest-time span of the stored lines is cut into ``slices``
-equal ranges, and micro-batch ``[start, end)`` reads those slices. Each slice is split into
+equal ranges, and micro-batch ``[start, end)`` reads those slices. ``available_slices``
+exposes only the first slices, as when the rest has not arrived yet; a later run on the
+same checkpoint continues from the committed slice. Each slice is split into
 ``buckets`` input partitions by a hash of the source name, and every partition emits its
 sources' rows in ingest order. Because a slice always holds the same rows, a query restarted
 from its last committed offset re-reads nothing twice and skips nothing. The latest offset
@@ -50,6 +52,8 @@ class TextLinesStreamReader(DataSourceStreamReader):
         self.path = options["path"]
         self.slices = int(options.get("slices", 4))
         self.buckets = int(options.get("buckets", 4))
+        # How many slices have arrived so far (all by default); a later run may see more.
+        self.available = min(self.slices, int(options.get("available_slices", self.slices)))
         self.lo, self.hi = _bounds(self.path)
         self.width = max(1, -(-(self.hi + 1 - self.lo) // self.slices))
 
@@ -57,7 +61,7 @@ class TextLinesStreamReader(DataSourceStreamReader):
         return {"slice": 0}
 
     def latestOffset(self) -> dict:
-        return {"slice": self.slices}
+        return {"slice": self.available}
 
     def partitions(self, start: dict, end: dict):
         return [
@@ -101,7 +105,8 @@ class TextLinesSource(DataSource):
         return TextLinesStreamReader(self.options)
 
 
-def read_text_lines_stream(spark: SparkSession, path: str, slices: int = 4, buckets: int = 4) -> DataFrame:
+def read_text_lines_stream(spark: SparkSession, path: str, slices: int = 4, buckets: int = 4,
+                           available_slices: int | None = None) -> DataFrame:
     """Register the source and open a stream over the text lines stored at ``path``.
 
     The source classes travel to the Python workers by value, so executors need not have
@@ -113,8 +118,11 @@ def read_text_lines_stream(spark: SparkSession, path: str, slices: int = 4, buck
 
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
     spark.dataSource.register(TextLinesSource)
-    return (spark.readStream.format(SOURCE_NAME).option("path", path)
-            .option("slices", slices).option("buckets", buckets).load())
+    reader = (spark.readStream.format(SOURCE_NAME).option("path", path)
+              .option("slices", slices).option("buckets", buckets))
+    if available_slices is not None:
+        reader = reader.option("available_slices", available_slices)
+    return reader.load()
 
 
 def custom_source_lines(spark: SparkSession, tables_dir: str, slices: int = 4) -> DataFrame:

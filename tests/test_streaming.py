@@ -120,3 +120,24 @@ def test_watermark_drops_are_counted(spark):
     kept = sum(r.lines for r in accepted.collect())
     assert kept + dropped == total
     assert dropped >= 0
+
+
+def test_custom_source_resumes_from_committed_offset(spark):
+    from riverbend.session import job_dir, table_path
+    from riverbend.streaming.runner import run_available
+    from riverbend.streaming.source import read_text_lines_stream
+
+    d = tables_dir(SMALL)
+    root = job_dir(spark, "custom-resume")
+
+    def run(available):
+        stream = read_text_lines_stream(spark, table_path(d, "text_lines"), slices=4, available_slices=available)
+        run_available(stream.writeStream.option("checkpointLocation", f"{root}/ck").format("parquet")
+                      .option("path", f"{root}/out"))
+
+    run(2)
+    first = spark.read.parquet(f"{root}/out").count()
+    run(None)
+    total = duck("SELECT count(*) FROM text_lines", d)[0][0]
+    assert 0 < first < total
+    assert_same(spark.read.parquet(f"{root}/out"), "SELECT * FROM text_lines", d)
