@@ -132,3 +132,58 @@ def test_barrier_stage_equals_round_by_round(spark):
     a = {r.id: r.alpha for r in one_job.duals.collect()}
     b = {r.id: r.alpha for r in per_round.duals.collect()}
     assert a.keys() == b.keys() and all(abs(a[i] - b[i]) < 1e-9 for i in a)
+
+
+def test_libsvm_pipeline_held_out_accuracy(spark, tmp_path):
+    import glob
+    import os
+    import random
+
+    from riverbend.plans import record_jobs as rj
+    from riverbend.session import TABLE_SCHEMAS
+
+    # Made-up LibSVM lines for the test: two classes split by the sign of x1 - x2, some
+    # comments, blank and malformed lines, tabs and a repeated line.
+    rng = random.Random(7)
+    lines = []
+    for i in range(600):
+        x1, x2, x3 = rng.uniform(-5, 5), rng.uniform(-5, 5), rng.uniform(-1, 1)
+        if abs(x1 - x2) < 0.5:
+            continue
+        label = "1" if x1 - x2 > 0 else "0"
+        sep = "\t" if i % 50 == 0 else " "
+        lines.append(f"{label}{sep}1:{x1:.6e}{sep}2:{x2:.6e} 3:{x3:.6e}")
+    lines += ["# a comment", "", "1 2:1 1:3", lines[0]]
+    rows = [(i, "train" if i % 4 else "test", line) for i, line in enumerate(lines)]
+    folder = tmp_path / "tables"
+    spark.createDataFrame(rows, TABLE_SCHEMAS["svm_lines"]).coalesce(1).write.parquet(str(folder / "svm_lines.parquet"))
+
+    pairs = rj.svm_test_pairs(spark, str(folder))
+    got = pairs.collect()
+    valid_test = sum(1 for i, s, line in rows if s == "test" and ":" in line and line != "1 2:1 1:3")
+    assert len(got) == valid_test
+    accuracy = sum(r.truth == r.prediction for r in got) / len(got)
+    assert accuracy >= 0.9
+
+    root = spark.sparkContext.getCheckpointDir().removeprefix("file:")
+    newest = max(glob.glob(f"{root}/riverbend/svm-pairs-*"), key=lambda p: os.path.getmtime(p))
+    text = [ln for f in glob.glob(f"{newest}/pairs/part-*") for ln in open(f).read().splitlines() if ln]
+    pairs_text = sorted(tuple(float(v.strip('"')) for v in ln.split(" ")) for ln in text)
+    assert pairs_text == sorted((r.truth, r.prediction) for r in got)
+
+
+def test_survival_model_obeys_the_dual_law(spark):
+    from riverbend.ml.svm import LinearSvm
+    from riverbend.sources import survival as sv
+    from riverbend.session import read_table
+
+    valid, _ = sv.split_valid(read_table(spark, tables_dir("sf0.001"), "survival_records"))
+    train = valid.select(F.col("rec_id").alias("id"), F.when(F.col("status") > 1, 1.0).otherwise(-1.0).alias("y"),
+                         F.array("age", "op_year", "nodes").alias("features"))
+    lam = 0.001
+    model = LinearSvm(blocks=4, iterations=20, local_iterations=10, regularization=lam, stepsize=0.1, seed=42).fit(train)
+    duals = {r.id: r.alpha for r in model.duals.collect()}
+    rows = {r.id: (r.y, np.array(r.features)) for r in train.collect()}
+    w = sum(duals[i] * y * x for i, (y, x) in rows.items()) / (lam * len(rows))
+    assert np.allclose(w, model.weights)
+    assert all(0.0 <= a <= 1.0 for a in duals.values())
