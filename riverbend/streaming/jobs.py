@@ -26,6 +26,9 @@ from riverbend.streaming.sinks import RetractSink, UpsertSink, write_batch
 
 LOG = logging.getLogger(__name__)
 
+# Micro-batches between sink snapshots.
+COMPACT_EVERY = 10
+
 ARRIVAL = {"text_lines": ["ingest_ts", "line_id"], "number_lists": ["list_id", "pos", "num_id"],
            "retract_messages": ["batch_id", "seq", "msg_id"], "events": ["event_id"]}
 
@@ -56,7 +59,7 @@ def lines_per_source(spark: SparkSession, tables_dir: str, replay_files: int | N
         F.count(F.lit(1)).alias("cnt")
     )
     root, writer = _checkpointed(counts, "lines-per-source")
-    sink = UpsertSink(f"{root}/table", ["source"])
+    sink = UpsertSink(f"{root}/table", ["source"], compact_every=COMPACT_EVERY)
     run_available(writer.outputMode("update").foreachBatch(sink.write))
     return sink.read(spark)
 
@@ -65,7 +68,7 @@ def word_count_table(spark: SparkSession, tables_dir: str, replay_files: int | N
     """Word counts of the streamed lines in a result table updated every micro-batch."""
     counts = word_counts(table_stream(spark, tables_dir, "text_lines", replay_files))
     root, writer = _checkpointed(counts, "word-count-table")
-    sink = UpsertSink(f"{root}/table", ["word"])
+    sink = UpsertSink(f"{root}/table", ["word"], compact_every=COMPACT_EVERY)
     run_available(writer.outputMode("update").foreachBatch(sink.write))
     return sink.read(spark)
 
@@ -172,7 +175,7 @@ def retracted_word_counts(spark: SparkSession, tables_dir: str, replay_files: in
     """Store signed counts per micro-batch (redelivered messages dropped by id) and fold on read."""
     msgs = table_stream(spark, tables_dir, "retract_messages", replay_files).dropDuplicates(["msg_id"])
     root, writer = _checkpointed(msgs, "retract-sink")
-    sink = RetractSink(f"{root}/table", ["word", "cnt"])
+    sink = RetractSink(f"{root}/table", ["word", "cnt"], compact_every=COMPACT_EVERY)
     run_available(writer.foreachBatch(sink.write))
     return sink.read(spark)
 
