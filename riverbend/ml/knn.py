@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 # Search radii (in cells) tried before the exhaustive fallback.
-RADII = (1, 3, 8, 24)
+RADII = (1, 3)
 # Target candidates per grid cell.
 BUCKET_ROWS = 32
 # Number of widest dimensions the grid is laid over.
@@ -54,8 +54,9 @@ def exact_knn(queries: DataFrame, candidates: DataFrame, k: int, id_col: str = "
     stats = c.agg(F.count(F.lit(1)).alias("n"), F.min(F.size("cx")).alias("d")).first()
     n, d = int(stats["n"]), int(stats["d"] or 0)
     if n == 0 or d == 0:
-        pairs = q.crossJoin(c.limit(0)).select("query_id", "neighbor_id", F.lit(0.0).alias("distance"))
-        return _top_k(pairs, k).select("query_id", F.col("rank").cast("int"), "neighbor_id", "distance")
+        return queries.sparkSession.createDataFrame(
+            [], "query_id bigint, rank int, neighbor_id bigint, distance double"
+        )
 
     ranges = c.agg(*[(F.max(F.col("cx")[i]) - F.min(F.col("cx")[i])).alias(f"r{i}") for i in range(d)]).first()
     dims = sorted(range(d), key=lambda i: -(ranges[f"r{i}"] or 0.0))[: min(GRID_DIMS, d)]
@@ -74,6 +75,7 @@ def exact_knn(queries: DataFrame, candidates: DataFrame, k: int, id_col: str = "
                        *[F.col("qx")[dims[j]].alias(f"qv{j}") for j in range(len(dims))])
     keys = [f"b{j}" for j in range(len(dims))]
     results = []
+    last_kth = None
     for r in RADII:
         probes = pending
         for j in range(len(dims)):
@@ -90,16 +92,31 @@ def exact_knn(queries: DataFrame, candidates: DataFrame, k: int, id_col: str = "
         ])
         kth = best.groupBy("query_id").agg(
             F.count(F.lit(1)).alias("found"), F.max("distance").alias("kth"), F.first(margin).alias("margin")
-        )
+        ).checkpoint(eager=True)
         done = kth.where((F.col("found") >= F.least(F.lit(k), F.lit(n))) & (F.col("kth") < F.col("margin")))
-        done = done.select("query_id").checkpoint(eager=True)
+        done = done.select("query_id")
         results.append(best.join(done, "query_id", "left_semi").select("query_id", "rank", "neighbor_id", "distance"))
         pending = pending.join(done, "query_id", "left_anti").checkpoint(eager=True)
+        last_kth = kth
         if pending.isEmpty():
             break
     else:
-        # Exact fallback for the remaining queries: compare with every candidate.
-        pairs = pending.crossJoin(c).select("query_id", "neighbor_id", _distance("qx", "cx", d).alias("distance"))
+        # Final step for the remaining queries: the k-th distance found so far bounds the true
+        # one, so a block of cells reaching that far around the query holds every nearer
+        # candidate. Queries that found fewer than k candidates search the grid's whole extent.
+        extent = cb.agg(*[F.min(f"b{j}").alias(f"lo{j}") for j in range(len(dims))],
+                        *[F.max(f"b{j}").alias(f"hi{j}") for j in range(len(dims))])
+        sized = pending.join(last_kth.select("query_id", "found", "kth"), "query_id", "left").crossJoin(
+            F.broadcast(extent)
+        )
+        enough = F.coalesce(F.col("found"), F.lit(0)) >= F.least(F.lit(k), F.lit(n))
+        probes = sized
+        for j in range(len(dims)):
+            full = F.greatest(F.col(f"qb{j}") - F.col(f"lo{j}"), F.col(f"hi{j}") - F.col(f"qb{j}"))
+            reach = F.when(enough, F.floor(F.col("kth") / width).cast("long") + 2).otherwise(full)
+            probes = probes.select("*", F.explode(
+                F.sequence(F.col(f"qb{j}") - reach, F.col(f"qb{j}") + reach)).alias(f"b{j}"))
+        pairs = probes.join(cb, keys).select("query_id", "neighbor_id", _distance("qx", "cx", d).alias("distance"))
         results.append(_top_k(pairs, k).select("query_id", "rank", "neighbor_id", "distance"))
     out = results[0]
     for extra in results[1:]:

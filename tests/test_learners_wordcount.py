@@ -59,10 +59,12 @@ def test_iterated_weights_lower_the_objective(spark):
     assert len(three.weights) == 4
 
 
-def test_knn_exhaustive_fallback(spark, monkeypatch):
-    # With no widening rounds left, every query goes through the exact fallback.
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_knn_final_adaptive_search(spark, monkeypatch, folder):
+    # With a single narrow round, most queries go through the final search sized by their
+    # k-th distance; the answer must still be exact.
     from riverbend.ml import knn
 
     monkeypatch.setattr(knn, "RADII", (0,))
-    d = tables_dir("sf0.001")
+    d = tables_dir(folder)
     assert_same(lj.nearest_training_vectors(spark, d), lj.NEAREST_TRAINING_VECTORS_SQL, d)
