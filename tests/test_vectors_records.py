@@ -78,3 +78,30 @@ def test_libsvm_line_rules(spark):
     got = {r.line_id: (r.label, r.features) for r in vectors.collect()}
     assert got == {1: (1.0, [0.5, 0.0, 2.0]), 2: (-1.0, [0.0, 1000.0, 0.0]), 10: (1.0, [0.0, 0.0, 0.0])}
     assert sorted(r.line_id for r in quarantine.collect()) == [6, 7, 8, 9, 11]
+
+
+def test_vector_edge_cases(spark):
+    from pyspark.sql import functions as F
+
+    from riverbend.functions.vectors import binary_label
+    from riverbend.operators import vectors as vops
+
+    schema = "vec_id long, split string, label double, features array<double>"
+    mixed = spark.createDataFrame([(1, "train", 1.0, [1.0, 2.0]), (2, "test", 0.0, [1.0])], schema)
+    with pytest.raises(Exception):
+        vops.dimension_check(mixed).collect()
+    none = spark.createDataFrame([(1, "train", 1.0, None)], schema)
+    with pytest.raises(Exception):
+        vops.dimension_check(none).collect()
+
+    odd = spark.createDataFrame(
+        [(1, "test", None, [1.0, 2.0]), (2, "test", 1.0, [float("nan"), 0.0]), (3, "test", 1.0, [None, 1.0])], schema
+    )
+    valid = vops.valid_vectors(odd, 2)
+    assert valid.count() == 0
+    assert tuple(vops.element_sums(valid, 2).first()) == (0, [0.0, 0.0])
+    with pytest.raises(Exception):
+        vops.element_means(valid.where(F.col("split") == "train"), 2).collect()
+
+    labels = spark.createDataFrame([(float("nan"),), (None,), (2.0,), (0.0,), (-1.0,)], "label double")
+    assert [r.y for r in labels.select(binary_label("label").alias("y")).collect()] == [-1.0, None, 1.0, -1.0, -1.0]
