@@ -114,7 +114,11 @@ def table_path(tables_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Batch read of one table with its declared schema (or the file's own when undeclared)."""
+    """Batch read of one table with its declared schema (or the file's own when undeclared).
+
+    Every job starts here, so this also makes sure that its checkpoints have a folder.
+    """
+    shared_dir(spark)
     reader = spark.read
     schema = TABLE_SCHEMAS.get(name)
     if schema is not None:
@@ -134,6 +138,7 @@ def read_table_stream(
     file is read by listing its parent folder with a file-name filter, because the file
     stream source needs a folder to watch.
     """
+    shared_dir(spark)
     path = table_path(tables_dir, name)
     reader = spark.readStream.schema(TABLE_SCHEMAS[name])
     if max_files_per_trigger:
@@ -149,18 +154,16 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, as named by the session.
 
     Stream checkpoints, sink folders and lineage cuts all live below it, so that any
-    executor or a restarted driver can reach them. Nothing machine-local is used.
+    executor or a restarted driver can reach them. A session that names no folder gets one
+    inside its warehouse, which is shared as well; nothing machine-local is used.
     """
     sc = spark.sparkContext
     found = sc.getCheckpointDir()
     if not found:
         found = spark.conf.get("spark.checkpoint.dir", None)
-        if found:
-            sc.setCheckpointDir(found)
-    if not found:
-        raise RuntimeError(
-            "set spark.checkpoint.dir (or SparkContext.setCheckpointDir) to a shared folder"
-        )
+        if not found:
+            found = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_checkpoints"
+        sc.setCheckpointDir(found)
     return found
 
 
