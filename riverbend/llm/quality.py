@@ -71,6 +71,7 @@ def measure(docs: DataFrame, text: str = "text") -> DataFrame:
     inner = F.btrim(body, F.lit(GAP_CHARS))
     words = F.when(inner == "", F.array().cast("array<string>")).otherwise(F.split(inner, GAPS))
     lines = F.filter(F.split(body, "\n"), lambda line: F.btrim(line, F.lit(GAP_CHARS)) != "")
+    docs = docs.drop(*MEASURES)
     staged = docs.withColumn("_words", words).withColumn("_lines", lines)
     staged = staged.withColumn("_hashes", F.transform("_words", lambda w: F.xxhash64(w)))
     windows, pairs, starts = _repeated_windows(F.col("_hashes"))
@@ -92,9 +93,10 @@ def measure(docs: DataFrame, text: str = "text") -> DataFrame:
         "n_dup_lines": F.size("_lines") - F.size(F.array_distinct("_lines")),
         "n_repeat_words": F.coalesce(covered, F.lit(0)),
     }
-    return staged.withColumns({k: v.cast("long") for k, v in values.items()}).drop(
-        "_words", "_lines", "_hashes", "_windows", "_pairs", "_starts"
-    )
+    # As output of a generator, the measurements are computed once: a filter on them is not
+    # rewritten into a filter on the text, which would repeat every step above.
+    measured = F.struct(*[v.cast("long").alias(k) for k, v in values.items()])
+    return staged.select(*[F.col(f"`{c}`") for c in docs.columns], F.inline_outer(F.array(measured)))
 
 
 def rule_ledger(docs: DataFrame, text: str = "text") -> DataFrame:
