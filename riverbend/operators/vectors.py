@@ -24,16 +24,14 @@ def dimension_check(df: DataFrame, features: str = "features") -> DataFrame:
     stats = present.agg(
         F.min(F.size(features)).alias("lo"), F.max(F.size(features)).alias("hi"), F.count(F.lit(1)).alias("rows")
     )
-    dim = (
-        F.when(F.col("rows") == 0, F.raise_error(F.lit("no feature vectors to size")))
-        .when(
-            F.col("lo") != F.col("hi"),
-            F.raise_error(F.concat(F.lit("feature vectors differ in size: "), F.col("lo").cast("string"),
-                                   F.lit(" and "), F.col("hi").cast("string"))),
-        )
-        .otherwise(F.col("lo"))
+    sizes = F.concat(F.lit("feature vectors differ in size: "), F.col("lo").cast("string"), F.lit(" and "), F.col("hi").cast("string"))
+    # The check is a filter: as a column it would not run where only the row count is asked for.
+    right = (
+        F.when(F.col("rows") == 0, F.raise_error(F.lit("no feature vectors to size")).cast("boolean"))
+        .when(F.col("lo") != F.col("hi"), F.raise_error(sizes).cast("boolean"))
+        .otherwise(True)
     )
-    return stats.select(dim.cast("int").alias("dim"), "rows")
+    return stats.where(right).select(F.col("lo").cast("int").alias("dim"), "rows")
 
 
 def common_dimension(df: DataFrame, features: str = "features") -> int:

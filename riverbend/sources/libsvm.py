@@ -19,9 +19,9 @@ VALID, SKIPPED, INVALID = "valid", "skipped", "invalid"
 
 
 
-_NUMBER = DECIMAL_PATTERN[1:-1]
+_NUMBER = DECIMAL_PATTERN.removeprefix("^").removesuffix(r"\z")
 # A whole data line: a decimal label, then index:value pairs separated by runs of blanks.
-LINE_PATTERN = "^" + _NUMBER + "([ \t]+[0-9]+:" + _NUMBER + ")*$"
+LINE_PATTERN = "^" + _NUMBER + "([ \t]+[0-9]+:" + _NUMBER + r")*\z"
 
 
 def classify_lines(df: DataFrame, line: str = "line") -> DataFrame:
@@ -36,7 +36,7 @@ def classify_lines(df: DataFrame, line: str = "line") -> DataFrame:
     trimmed = F.btrim(text, F.lit(TRIM_CHARS))
     idx_text = F.regexp_extract_all(trimmed, F.lit("[ \t]([0-9]+):"), 1)
     idx = idx_text.try_cast("array<int>")
-    val = F.regexp_extract_all(trimmed, F.lit(":([^ \t]+)"), 1).cast("array<double>")
+    val = F.regexp_extract_all(trimmed, F.lit(":([^ \t]+)"), 1).try_cast("array<double>")
     ascending = (
         (F.size(idx) == 0)
         | ((F.element_at(idx, 1) >= 1) & (F.array_sort(idx) == idx) & (F.size(F.array_distinct(idx)) == F.size(idx)))
@@ -51,7 +51,7 @@ def classify_lines(df: DataFrame, line: str = "line") -> DataFrame:
         .otherwise(F.lit(INVALID)),
     )
     is_valid = F.col("status") == VALID
-    label = F.regexp_extract(trimmed, "^([^ \t]+)", 1).cast("double")
+    label = F.regexp_extract(trimmed, "^([^ \t]+)", 1).try_cast("double")
     return (
         staged.withColumn("label", F.when(is_valid, label))
         .withColumn("idx", F.when(is_valid, idx))

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from riverbend.session import job_dir
 
@@ -27,21 +30,25 @@ def insert_by_position(df: DataFrame, table: str, overwrite: bool = False) -> No
     df.write.insertInto(table, overwrite=overwrite)
 
 
+def _texts(df: DataFrame, change: Callable[[Column], Column]) -> DataFrame:
+    """``df`` with ``change`` applied to its string columns."""
+    return df.select(*[change(F.col(f"`{c}`")).alias(c) if kind == "string" else F.col(f"`{c}`") for c, kind in df.dtypes])
+
+
 def write_delimited(df: DataFrame, path: str, sep: str = ",", line_sep: str = "\n") -> None:
     """Write ``df`` as delimited text lines to a folder, replacing earlier output.
 
-    Every value is quoted, so delimiters, quotes, CR and LF inside values survive; an empty
-    string is written as ``""`` and a null as the marker ``\\N``; leading and trailing blanks
-    are kept. Reading back with :func:`read_delimited` restores the rows exactly (a text
-    value equal to the marker itself would read back as null).
+    Values are quoted where they hold a delimiter, a quote or a line break; an empty string is
+    written as ``""`` and a null as the marker ``\\N``; leading and trailing blanks are kept. A
+    text that begins with a backslash gets a second one, so none can pass for the marker.
+    Reading back with :func:`read_delimited` restores the rows exactly.
     """
     (
-        df.write.mode("overwrite")
+        _texts(df, lambda c: F.when(c.startswith("\\"), F.concat(F.lit("\\"), c)).otherwise(c)).write.mode("overwrite")
         .option("sep", sep)
         .option("lineSep", line_sep)
         .option("quote", '"')
         .option("escape", '"')
-        .option("quoteAll", True)
         .option("nullValue", NULL_MARKER)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
@@ -51,7 +58,7 @@ def write_delimited(df: DataFrame, path: str, sep: str = ",", line_sep: str = "\
 
 def read_delimited(spark: SparkSession, path: str, schema: str, sep: str = ",", line_sep: str = "\n") -> DataFrame:
     """Read text written by :func:`write_delimited` back with a declared schema."""
-    return (
+    stored = (
         spark.read.schema(schema)
         .option("sep", sep)
         .option("lineSep", line_sep)
@@ -64,3 +71,4 @@ def read_delimited(spark: SparkSession, path: str, schema: str, sep: str = ",",
         .option("mode", "FAILFAST")
         .csv(path)
     )
+    return _texts(stored, lambda c: F.when(c.startswith("\\"), c.substr(F.lit(2), F.length(c))).otherwise(c))

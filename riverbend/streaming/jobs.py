@@ -118,7 +118,7 @@ def rolling_list_sums(spark: SparkSession, tables_dir: str, replay_files: int |
 
 def _utc(ts: str):
     # Wall-clock timestamps without zone, read as UTC whatever the session zone is.
-    return F.to_utc_timestamp(F.col(ts).cast("timestamp"), F.current_timezone())
+    return F.from_utc_timestamp(F.col(ts).cast("timestamp"), F.current_timezone())
 
 
 def click_purchase_pairs(spark: SparkSession, tables_dir: str, replay_files: int | None = None,
@@ -202,13 +202,11 @@ def _run_word_count_stream(spark: SparkSession, tables_dir: str, replay_files: i
     root, writer = _checkpointed(lines, job)
 
     def previous_state(batch_id: int) -> tuple[DataFrame | None, int]:
-        try:
-            stored = spark.read.parquet(f"{root}/tokens").where(F.col("batch_id") < batch_id)
-            last = stored.agg(F.max("batch_id")).first()[0]
-        except Exception:
-            return None, 0
-        if last is None:
+        if batch_id == 0:
             return None, 0
+        # Every batch stores its state, so a later one that cannot read it has to fail.
+        stored = spark.read.parquet(f"{root}/tokens").where(F.col("batch_id") < batch_id)
+        last = stored.agg(F.max("batch_id")).first()[0]
         total = stored.where(F.col("batch_id") == last).first()["total"]
         counts = spark.read.parquet(f"{root}/state").where(F.col("batch_id") == last).drop("batch_id")
         return counts, int(total)

@@ -16,9 +16,9 @@ from riverbend.sources.word_files import WORD_FILE_FORMAT, read_records, validat
 from riverbend.streaming import jobs as sj
 from riverbend.streaming.sinks import RetractSink, UpsertSink
 
-# The example word file of a word-count walkthrough: header, then three records.
-BODY = "words$Hello Spark$Hi, Apache Spark$Apache SparkBook"
-LINES = ["Hello Spark", "Hi, Apache Spark", "Apache SparkBook"]
+# A word file made up for these tests: header, then three records.
+BODY = "words$Grey heron!$two herons; grey sky$Two, grey"
+LINES = ["Grey heron!", "two herons; grey sky", "Two, grey"]
 
 
 def test_word_file_gives_the_five_final_counts(spark):
@@ -28,19 +28,19 @@ def test_word_file_gives_the_five_final_counts(spark):
     assert [r.words for r in records.orderBy("rec_no").collect()] == LINES
     assert quarantine.count() == 0
     counts = sorted(map(tuple, count_words(explode_tokens(records, "words", [])).collect()))
-    assert counts == [("apache", 2), ("hello", 1), ("hi", 1), ("spark", 2), ("sparkbook", 1)]
+    assert counts == [("grey", 3), ("heron", 1), ("herons", 1), ("sky", 1), ("two", 2)]
     report = validate_files(files).first()
     assert (report.header, report.records, report.kept) == ("words", 3, 3)
 
 
-def test_stream_gives_the_seven_rolling_counts(spark, tmp_path):
+def test_stream_gives_one_rolling_count_per_token(spark, tmp_path):
     base = dt.datetime(2024, 3, 1, tzinfo=dt.timezone.utc)
     rows = [(i + 1, "feed", base, base + dt.timedelta(seconds=i), text) for i, text in enumerate(LINES)]
     folder = tmp_path / "tables"
     spark.createDataFrame(rows, TABLE_SCHEMAS["text_lines"]).coalesce(1).write.parquet(str(folder / "text_lines.parquet"))
     got = sj.rolling_word_counts(spark, str(folder), replay_files=3).orderBy("line_id", "pos").collect()
     assert [(r.word, r.cnt) for r in got] == [
-        ("hello", 1), ("spark", 1), ("hi", 1), ("apache", 1), ("spark", 2), ("apache", 2), ("sparkbook", 1)
+        ("grey", 1), ("heron", 1), ("two", 1), ("herons", 1), ("grey", 2), ("sky", 1), ("two", 2), ("grey", 3)
     ]
 
 

@@ -57,19 +57,18 @@ def test_divisor_sum_matches_brute_force(spark):
         assert got[v] == want, v
 
 
-def test_word_count_changelog_of_three_lines(spark):
-    # The three example lines of a word-count walkthrough, one token per seq.
+def test_changelog_of_a_word_that_comes_three_times(spark):
     toks = spark.createDataFrame(
-        [(i + 1, w) for i, w in enumerate("hello spark hi apache spark apache sparkbook".split())], "seq long, word string"
+        [(i + 1, w) for i, w in enumerate("rain wind rain rain sun".split())], "seq long, word string"
     )
     got = sorted(emit_changelog(toks).collect(), key=lambda r: (r.seq, r.is_add))
     assert [(r.is_add, r.word, r.cnt) for r in got] == [
-        (True, "hello", 1), (True, "spark", 1), (True, "hi", 1), (True, "apache", 1),
-        (False, "spark", 1), (True, "spark", 2), (False, "apache", 1), (True, "apache", 2), (True, "sparkbook", 1),
+        (True, "rain", 1), (True, "wind", 1), (False, "rain", 1), (True, "rain", 2),
+        (False, "rain", 2), (True, "rain", 3), (True, "sun", 1),
     ]
     folded = fold_changelog(emit_changelog(toks), ["word", "cnt"])
     assert sorted(tuple(r) for r in folded.collect()) == [
-        ("apache", 2), ("hello", 1), ("hi", 1), ("spark", 2), ("sparkbook", 1)
+        ("rain", 3), ("sun", 1), ("wind", 1)
     ]
 
 

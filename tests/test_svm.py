@@ -168,7 +168,7 @@ def test_libsvm_pipeline_held_out_accuracy(spark, tmp_path):
     root = spark.sparkContext.getCheckpointDir().removeprefix("file:")
     newest = max(glob.glob(f"{root}/riverbend/svm-pairs-*"), key=lambda p: os.path.getmtime(p))
     text = [ln for f in glob.glob(f"{newest}/pairs/part-*") for ln in open(f).read().splitlines() if ln]
-    pairs_text = sorted(tuple(float(v.strip('"')) for v in ln.split(" ")) for ln in text)
+    pairs_text = sorted(tuple(float(v) for v in ln.split(" ")) for ln in text)
     assert pairs_text == sorted((r.truth, r.prediction) for r in got)
 
 

@@ -62,14 +62,14 @@ def test_pieces_keep_case_and_inner_whitespace(spark):
 
 
 def test_sql_function_and_dataframe_form_agree(spark):
-    df = spark.createDataFrame([(1, "Hello Spark"), (2, "Hi, Apache Spark"), (3, None), (4, "..")], "id long, t string")
+    df = spark.createDataFrame([(1, "Low tide"), (2, "tide, turning Tide"), (3, None), (4, "..")], "id long, t string")
     df.createOrReplaceTempView("tf_input")
     name = register_tokenizer(spark)
     via_sql = spark.sql(f"SELECT i.id, x.pos, x.word FROM tf_input AS i, LATERAL {name}(i.t) AS x")
     via_api = tokenize_lateral(df, "t", ["id"])
     rows = sorted(via_sql.collect())
     assert rows == sorted(via_api.collect())
-    assert [r.word for r in rows] == ["hello", "spark", "hi", "apache", "spark"]
+    assert [r.word for r in rows] == ["low", "tide", "tide", "turning", "tide"]
 
 
 def test_landed_files_read_as_a_stream(spark, tmp_path):
