@@ -27,7 +27,7 @@ KINDS = ("email", "ip", "card", "phone")
 WINDOW, STRIDE = 96, 48
 # Texts sampled for training, and training windows made from them.
 TRAINING_TEXTS = 2000
-TRAINING_WINDOWS = 2400
+TRAINING_WINDOWS = 3000
 
 # Possessive forms of the patterns: the same matches, in time linear in the text.
 _DOMAIN = re.compile(r"[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
@@ -180,13 +180,16 @@ def labelled_windows(texts: list[str], count: int = TRAINING_WINDOWS, seed: int
         text = rng.choice(texts)
         at = rng.randrange(len(text))
         at = text.find(" ", at) + 1 or len(text)
-        kind = rng.choice([*KINDS, "phone", "none", "none", "none"])
-        value = _made_up(kind, rng)
         lead = text[max(0, at - rng.randint(0, 80)) : at]
-        lead = lead if _ANCHOR.search(lead) is None else ""
-        rest = rng.choice([" ", " ", ". ", ", ", "\n"]) + text[at : at + WINDOW]
-        rest = rest if _ANCHOR.search(rest) is None else ""
-        add(lead + value + rest, [] if kind == "none" else [(len(lead), min(len(lead) + len(value), WINDOW), kind)])
+        window, spans = lead if _ANCHOR.search(lead) is None else "", []
+        # Often several stand together, as in contact lines.
+        for _ in range(rng.choice([1, 1, 1, 2, 3])):
+            kind, value = (k := rng.choice([*KINDS, "phone", "none", "none", "none"])), _made_up(k, rng)
+            if kind != "none" and len(window) < WINDOW:
+                spans.append((len(window), min(len(window) + len(value), WINDOW), kind))
+            window += value + rng.choice([" ", " ", ". ", ", ", "\n", f" {text[at : at + rng.randint(2, 9)].strip()} "])
+        rest = text[at : at + WINDOW]
+        add(window + (rest if _ANCHOR.search(rest) is None else ""), spans)
     return np.stack(x), np.stack(y)
 
 

@@ -62,16 +62,17 @@ class CharTagger:
         return states, trace
 
     def _unread(self, x: np.ndarray, d: str, trace: list, grad: np.ndarray, out: dict) -> None:
-        d_in, d_rec = np.zeros_like(self.p[f"{d}_in"]), np.zeros_like(self.p[f"{d}_rec"])
+        d_rec, inputs = np.zeros_like(self.p[f"{d}_rec"]), np.empty((x.shape[1], len(x), 4 * self.hidden), np.float32)
         dh = dc = np.zeros_like(grad[0])
         for t, i, f, o, g, last_h, last_c, squashed in reversed(trace):
             dh = dh + grad[t]
             dc = dc + dh * o * (1 - squashed**2)
             dz = np.concatenate([dc * g * i * (1 - i), dc * last_c * f * (1 - f), dh * squashed * o * (1 - o), dc * i * (1 - g**2)], axis=1)
-            np.add.at(d_in, x[:, t], dz)
+            inputs[t] = dz
             d_rec += last_h.T @ dz
             dh, dc = dz @ self.p[f"{d}_rec"].T, dc * f
-        out[f"{d}_in"], out[f"{d}_rec"] = d_in, d_rec
+        seen = (np.arange(CLASSES)[:, None] == x.T.reshape(1, -1)).astype(np.float32)
+        out[f"{d}_in"], out[f"{d}_rec"] = seen @ inputs.reshape(-1, 4 * self.hidden), d_rec
 
     def _loss(self, x: np.ndarray, y: np.ndarray) -> tuple[float, dict]:
         """Mean negative log-likelihood of the tag sequences ``y`` and its gradient."""
@@ -102,7 +103,7 @@ class CharTagger:
         self._unread(x, "bwd", bwd_trace, d_states[..., self.hidden :], grads)
         return float((total - gold).mean()), grads
 
-    def fit(self, x: np.ndarray, y: np.ndarray, epochs: int = 7, batch: int = 80, rate: float = 0.02, seed: int = 5) -> list[float]:
+    def fit(self, x: np.ndarray, y: np.ndarray, epochs: int = 10, batch: int = 64, rate: float = 0.02, seed: int = 5) -> list[float]:
         """Train on windows ``x`` with tags ``y`` (Adam, falling rate); the mean loss of every epoch."""
         rng, losses, step = np.random.default_rng(seed), [], 0
         first, second = ({k: np.zeros_like(v) for k, v in self.p.items()} for _ in range(2))
