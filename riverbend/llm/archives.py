@@ -5,8 +5,8 @@ an earlier one becomes a revisit of it. Records longer than ``segment_bytes`` ar
 first segment and continuation records. The reader groups continuations by origin record,
 orders them by segment number, checks the total length and removes the framing.
 
-The text source reads and writes the files, with the version line as record separator, so
-large archives are split over tasks. The writer cuts a chunk inside any version line that a
+The text source reads and writes the files, compressed as archives are, with the version line
+as record separator. Each task writes its own archive and reads record by record. The writer cuts a chunk inside any version line that a
 payload holds, so the separator only ever starts a record.
 """
 
@@ -113,7 +113,7 @@ def write_archives(pages: DataFrame, path: str, segment_bytes: int = SEGMENT_BYT
                 yield pd.DataFrame({"value": out})
 
     keys = placed.withColumn("key", F.col("key").cast("string")).withColumn("refers_to", F.col("refers_to").cast("string"))
-    keys.mapInPandas(records, "value binary").select(F.col("value").cast("string")).write.text(path)
+    keys.mapInPandas(records, "value binary").select(F.col("value").cast("string")).write.text(path, compression="gzip")
 
 
 def _parse(record: bytes) -> dict | None:
