@@ -14,6 +14,7 @@ from riverbend.functions.text import NORMALIZE_SQL, PIECES_SQL, normalize_piece,
 from riverbend.operators.tokens import count_words, explode_tokens, format_counts, top_words, word_counts
 from riverbend.plans.duckdb_text import TEXT_LINE_TOKENS, WORD_FILE_RECORDS, WORD_FILE_TOKENS, pieces_of, word_of
 from riverbend.session import read_table, temp_view
+from riverbend.sources.quarantine import store_quarantine
 from riverbend.sources.word_files import (
     TYPED_RECORD_FORMAT,
     WORD_FILE_FORMAT,
@@ -231,18 +232,26 @@ def _word_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "word_files")
 
 
-def delimited_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Kept records of the word files under the '$'/'#' format with header and comments."""
-    records, _ = read_records(_word_files(spark, tables_dir), WORD_FILE_FORMAT)
+def delimited_records(spark: SparkSession, tables_dir: str, quarantine: str | None = None) -> DataFrame:
+    """Kept records of the word files under the '$'/'#' format with header and comments.
+
+    Malformed records are stored in the folder ``quarantine`` (by default a fresh one).
+    """
+    records, rejected = read_records(_word_files(spark, tables_dir), WORD_FILE_FORMAT)
+    store_quarantine(rejected, "delimited-records", quarantine)
     return records
 
 
 DELIMITED_RECORDS_SQL = f"SELECT file_id, CAST(rec_no AS INTEGER) AS rec_no, words FROM ({WORD_FILE_RECORDS})"
 
 
-def typed_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Records bound by position to the one-field type, with only the two delimiters."""
-    records, _ = read_records(_word_files(spark, tables_dir), TYPED_RECORD_FORMAT)
+def typed_records(spark: SparkSession, tables_dir: str, quarantine: str | None = None) -> DataFrame:
+    """Records bound by position to the one-field type, with only the two delimiters.
+
+    Malformed records are stored in the folder ``quarantine`` (by default a fresh one).
+    """
+    records, rejected = read_records(_word_files(spark, tables_dir), TYPED_RECORD_FORMAT)
+    store_quarantine(rejected, "typed-records", quarantine)
     return records
 
 

@@ -5,10 +5,15 @@ import pytest
 
 from riverbend.ml.learners import least_squares
 from riverbend.operators.vectors import dimension_check
-from riverbend.session import job_dir
+from riverbend.plans import record_jobs as rj
+from riverbend.plans import text_jobs as tj
+from riverbend.plans import wordcount_jobs as wj
+from riverbend.session import job_dir, read_table
 from riverbend.sources.libsvm import classify_lines
 from riverbend.sources.sinks import read_delimited, write_delimited
 from riverbend.sources.survival import parse_strict, split_valid
+from riverbend.sources.word_files import KEPT, MALFORMED, TYPED_RECORD_FORMAT, WORD_FILE_FORMAT, classify_records
+from tests.conftest import tables_dir
 
 FIELDS = "rec_id long, age string, op_year string, nodes string, status string"
 
@@ -51,3 +56,26 @@ def test_dependent_features_get_the_smallest_coefficients(spark):
     rows = [(3.0 * x + 1, [float(x), 2.0 * x]) for x in range(5)]
     fit = least_squares(spark.createDataFrame(rows, "label double, features array<double>")).first()
     assert np.allclose([fit.intercept, *fit.coefficients], [1.0, 0.6, 1.2])
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+@pytest.mark.parametrize("job,table", [(rj.survival_vectors, "survival_records"), (rj.libsvm_vectors, "svm_lines")])
+def test_kept_rejected_and_skipped_rows_add_up(spark, tmp_path, job, table, folder):
+    d, rejected = tables_dir(folder), str(tmp_path / "rejected")
+    kept = job(spark, d, quarantine=rejected).count()
+    skipped = rj.libsvm_status(spark, d).where("status = 'skipped'").count() if table == "svm_lines" else 0
+    assert kept + spark.read.parquet(rejected).count() + skipped == read_table(spark, d, table).count()
+
+
+@pytest.mark.parametrize("job,form", [
+    (tj.delimited_records, WORD_FILE_FORMAT), (tj.typed_records, TYPED_RECORD_FORMAT),
+    (wj.file_word_counts_csv, WORD_FILE_FORMAT), (wj.file_word_counts_via_changelog, WORD_FILE_FORMAT),
+])
+def test_malformed_file_records_are_stored(spark, tmp_path, job, form):
+    d, rejected = tables_dir("sf0.001"), str(tmp_path / "rejected")
+    result = job(spark, d, quarantine=rejected)
+    kinds = dict(classify_records(read_table(spark, d, "word_files"), form).groupBy("kind").count().collect())
+    stored = spark.read.parquet(rejected)
+    assert stored.columns == ["file_id", "rec_no", "record"] and stored.count() == kinds[MALFORMED] > 0
+    if "rec_no" in result.columns:
+        assert result.count() == kinds[KEPT]
