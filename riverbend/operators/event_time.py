@@ -136,15 +136,19 @@ def with_neighbor_from(rows: DataFrame, ranked: DataFrame, key: str, cols: list[
     return joined.drop("_nr", "_nkey")
 
 
-def accepted_on_time(df: DataFrame, arrival: list[str], ts: str, delay_minutes: float, size: str = HOUR) -> DataFrame:
-    """Rows not late under a watermark of ``delay`` in arrival order, with ``window_start``.
+def accepted_on_time(df: DataFrame, arrival: list[str], ts: str, delay_minutes: float, size: str = HOUR,
+                     seen_before: Column | None = None) -> DataFrame:
+    """All rows with a time, with ``window_start`` and whether they are ``late`` in arrival order.
 
     The watermark a row sees is the largest event time among rows that arrived before it,
     minus ``delay``; a row is late when its window ends at or before that watermark. The
     running maximum over arrival order is a distributed prefix, so no task sees all rows.
+    ``seen_before`` is the largest event time of rows that arrived before all of ``df``.
     """
     timed = df.where(F.col(ts).isNotNull())
     seen = global_running_max(timed, arrival, ts, out="_max_before")
+    if seen_before is not None:
+        seen = seen.withColumn("_max_before", F.greatest("_max_before", seen_before))
     win = F.window(ts, size)
     marked = seen.withColumn("window_start", win.start).withColumn("_window_end", win.end)
     watermark = F.col("_max_before") - interval(delay_minutes)

@@ -4,9 +4,9 @@ Spark has no global row order, so operators that number rows or accumulate "so f
 explicit ordering columns. Two patterns recur:
 
 * :func:`global_offsets` -- an exclusive prefix sum over one global order (a ``zipWithIndex``
-  with weights). Rows are range-partitioned by the order, each part is summed, the part
-  totals (one row per part) are prefix-summed, and each row adds its offset inside its
-  part. A tie-break id spreads rows with equal keys -- even a group of identical copies
+  with weights). Rows are range-partitioned by the order and sorted and summed inside their
+  part, the part totals (one row per part) are prefix-summed, and each row adds the total
+  before its part. The rows are shuffled once. A tie-break id spreads rows with equal keys -- even a group of identical copies
   holding a third of the data -- over many parts.
 * :func:`keyed_running_total` -- a running sum per key. A window partitioned by the key alone
   would put a hot key in one task, so each key's rows are cut into ordered chunks; chunk
@@ -16,8 +16,13 @@ explicit ordering columns. Two patterns recur:
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 # Default rows per chunk for keyed running totals: bounds the largest window partition.
@@ -54,6 +59,20 @@ def global_running_max(
     return joined.withColumn(out, best).drop("_tb", "_part", "_part_before", "_local_before")
 
 
+def _sum_before(df: DataFrame, weight: str, out: str) -> DataFrame:
+    """Add ``out``: the sum of ``weight`` over the earlier rows of the same partition, as it is sorted."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = 0
+        for batch in batches:
+            weights = batch.column(weight).to_numpy(zero_copy_only=False)
+            upto = total + np.cumsum(weights)
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(upto - weights)], names=[*batch.schema.names, out])
+            total = int(upto[-1]) if len(upto) else total
+
+    return df.mapInArrow(run, T.StructType([*df.schema.fields, T.StructField(out, T.LongType())]))
+
+
 def global_offsets(
     df: DataFrame,
     order: list[str],
@@ -69,19 +88,22 @@ def global_offsets(
     """
     w = F.lit(1) if weight is None else (F.col(weight) if isinstance(weight, str) else weight)
     parts = parts or _shuffle_partitions(df)
-    staged = df.withColumn("_w", w.cast("long")).withColumn("_tb", F.monotonically_increasing_id())
-    ranged = staged.repartitionByRange(parts, *order, "_tb").withColumn("_part", F.spark_partition_id())
-    ranged = ranged.checkpoint(eager=True)
+    staged = df.withColumn("_w", F.coalesce(w.cast("long"), F.lit(0))).withColumn("_tb", F.monotonically_increasing_id())
+    ranged = staged.repartitionByRange(parts, *order, "_tb").sortWithinPartitions(*order, "_tb")
+    if weight is None:
+        # The lower 33 bits of these ids count the rows of a partition.
+        ranged = ranged.withColumn("_local_off", F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)))
+    else:
+        ranged = _sum_before(ranged, "_w", "_local_off")
+    ranged = ranged.withColumn("_part", F.spark_partition_id()).checkpoint(eager=True)
 
     totals = ranged.groupBy("_part").agg(F.sum("_w").alias("_tot"))
     # One row per part: a single-partition window over at most `parts` rows.
     before_part = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     part_off = totals.select("_part", F.coalesce(F.sum("_tot").over(before_part), F.lit(0)).alias("_part_off"))
 
-    before_row = Window.partitionBy("_part").orderBy(*order, "_tb").rowsBetween(Window.unboundedPreceding, -1)
-    local = ranged.withColumn("_local_off", F.coalesce(F.sum("_w").over(before_row), F.lit(0)))
     # The part table has one row per range part, a count fixed by `parts`: safe to broadcast.
-    joined = local.join(F.broadcast(part_off), "_part")
+    joined = ranged.join(F.broadcast(part_off), "_part")
     return joined.withColumn(out, (F.col("_part_off") + F.col("_local_off")).cast("long")).drop(
         "_w", "_tb", "_part", "_part_off", "_local_off"
     )

@@ -98,8 +98,3 @@ def assign_blocks(df: DataFrame, k: int, id_col: str, block: str = "block_id", i
     return ranked.withColumn(block, (F.col("_rank") % k).cast("int")).withColumn(
         idx, F.floor(F.col("_rank") / k).cast("int")
     ).drop("_rank")
-
-
-def block_sizes(n: int, k: int) -> list[int]:
-    """Sizes of the ``k`` blocks :func:`assign_blocks` makes from ``n`` rows."""
-    return [n // k + (1 if b < n % k else 0) for b in range(k)]

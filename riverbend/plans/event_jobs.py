@@ -108,16 +108,11 @@ FROM o WHERE n >= 10 AND b_n = 0 AND c_n >= 10 AND c_ts <= event_ts + INTERVAL 6
 
 def on_time_hourly_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hourly lines per source, dropping rows later than a ten-minute watermark in arrival order."""
-    marked = et.accepted_on_time(_lines(spark, tables_dir), ["ingest_ts", "line_id"], "event_ts", 10)
+    lines = _lines(spark, tables_dir).select("line_id", "source", "event_ts", "ingest_ts")
+    marked = et.accepted_on_time(lines, ["ingest_ts", "line_id"], "event_ts", 10)
     return marked.where(~F.col("late")).groupBy("source", "window_start").agg(F.count(F.lit(1)).alias("lines"))
 
 
-def late_line_count(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """How many lines the ten-minute watermark drops as late."""
-    marked = et.accepted_on_time(_lines(spark, tables_dir), ["ingest_ts", "line_id"], "event_ts", 10)
-    return marked.agg(F.count(F.when(F.col("late"), 1)).alias("late_lines"))
-
-
 ON_TIME_HOURLY_LINES_SQL = """
 WITH o AS (
   SELECT source, event_ts,

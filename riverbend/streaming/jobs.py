@@ -17,9 +17,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
+from riverbend.operators.event_time import accepted_on_time
 from riverbend.operators.tokens import explode_tokens, word_counts
 from riverbend.plans.duckdb_text import TEXT_LINE_TOKENS
-from riverbend.session import TABLE_SCHEMAS, job_dir, read_table_stream
+from riverbend.session import TABLE_SCHEMAS, job_dir, parallelism, read_table, read_table_stream
 from riverbend.streaming import state as st
 from riverbend.streaming.runner import read_back, run_available, stage_replay
 from riverbend.streaming.sinks import RetractSink, UpsertSink, write_batch
@@ -253,14 +254,17 @@ def changelog_stream(spark: SparkSession, tables_dir: str, replay_files: int | N
 
 
 def resumed_word_counts(spark: SparkSession, tables_dir: str, replay_files: int = 4) -> DataFrame:
-    """Word counts over distinct line ids, stopped after the first micro-batch and resumed.
+    """Word counts over distinct line ids, stopped after the first of ``replay_files`` micro-batches and resumed.
 
     Offsets, the seen line ids and the counts live in the checkpoint; the sink stores each
     batch under its id, so a batch replayed after the restart overwrites itself.
     """
-    lines = table_stream(spark, tables_dir, "text_lines", replay_files).dropDuplicates(["line_id"])
-    counts = word_counts(lines)
     root = job_dir(spark, "resumed-word-counts")
+    # Order does not matter here, so one parallel write stages the input; a micro-batch reads one file per core.
+    per_trigger = parallelism(spark)
+    read_table(spark, tables_dir, "text_lines").repartition(replay_files * per_trigger).write.parquet(f"{root}/input")
+    staged = spark.readStream.schema(TABLE_SCHEMAS["text_lines"]).option("maxFilesPerTrigger", per_trigger)
+    counts = word_counts(staged.parquet(f"{root}/input").dropDuplicates(["line_id"]))
     sink = UpsertSink(f"{root}/table", ["word"])
 
     def writer():
@@ -275,23 +279,80 @@ def resumed_word_counts(spark: SparkSession, tables_dir: str, replay_files: int
     return sink.read(spark)
 
 
-def silence_alerts_stream(spark: SparkSession, tables_dir: str, replay_files: int | None = None,
-                          timeout_minutes: int = 30, delay: str = "0 seconds") -> DataFrame:
-    """Silence alerts by a streaming state function with event-time timers per source.
+def silence_alerts(spark: SparkSession, tables_dir: str, replay_files: int | None = None,
+                   timeout_minutes: int = 30) -> DataFrame:
+    """Alerts for sources silent for ``timeout_minutes`` after a line, kept up to date on a stream.
 
-    Rows later than ``delay`` behind the watermark are dropped, and a timer fires only once the
-    watermark passes it; the batch form in ``riverbend.operators.event_time`` sees all rows
-    and is exact for data delivered out of order.
+    The state holds, per source, its stretches of activity without a longer silence. Each
+    ends with an alert once the stream's event time has passed its timer. A line that arrives
+    late extends, joins or splits off stretches, which withdraws or moves alerts already sent,
+    so no line is dropped and the result does not depend on the order of arrival.
     """
     lines = table_stream(spark, tables_dir, "text_lines", replay_files).where(F.col("event_ts").isNotNull())
-    alerts = lines.select("source", "event_ts").withWatermark("event_ts", delay).groupBy("source").applyInPandasWithState(
-        st.silence_timer(timeout_minutes * 60 * 1_000_000),
-        "source string, last_seen timestamp, alert_at timestamp",
-        "last long",
-        "append",
-        GroupStateTimeout.EventTimeTimeout,
+    # A line exactly at the timer still prevents the alert; times are whole microseconds.
+    stretch = F.session_window("event_ts", f"{timeout_minutes} minutes 1 microsecond")
+    active = lines.groupBy("source", stretch.alias("w")).agg(F.max("event_ts").alias("last_seen")).select("source", "last_seen")
+    root, writer = _checkpointed(active, "silence-alerts")
+
+    def replace(df: DataFrame, batch_id: int) -> None:
+        write_batch(df, f"{root}/stretches", batch_id)
+        ran.append(batch_id)
+
+    ran: list[int] = []
+    merge_first = "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition"
+    before = spark.conf.get(merge_first)
+    # Lines become stretches before the shuffle, so a busy source sends few rows to its task.
+    spark.conf.set(merge_first, "true")
+    try:
+        run_available(writer.outputMode("complete").foreachBatch(replace))
+    finally:
+        spark.conf.set(merge_first, before)
+    stored = spark.read.schema("source string, last_seen timestamp").parquet(f"{root}/stretches/batch_id={max(ran)}")
+    alert_at = F.col("last_seen") + F.expr(f"INTERVAL {timeout_minutes} MINUTES")
+    latest = stored.agg(F.max("last_seen").alias("latest"))  # one row
+    return stored.crossJoin(F.broadcast(latest)).where(alert_at <= F.col("latest")).select(
+        "source", "last_seen", alert_at.alias("alert_at")
     )
-    return _append(alerts, "silence-alerts")
+
+
+def _hourly_lines_by_lateness(spark: SparkSession, tables_dir: str, replay_files: int | None,
+                              delay_minutes: int = 10) -> DataFrame:
+    """``source, window_start, lines, late_lines`` of a stream whose rows may be ``delay_minutes`` late.
+
+    The watermark moves with every row, in arrival order. Each micro-batch goes on from the
+    largest event time of the earlier ones, which is stored under the batch's id like its
+    counts, so a repeated batch gives the same result.
+    """
+    lines = table_stream(spark, tables_dir, "text_lines", replay_files).select("line_id", "source", "event_ts", "ingest_ts")
+    root, writer = _checkpointed(lines, "hourly-lateness")
+
+    def per_batch(df: DataFrame, batch_id: int) -> None:
+        seen = None
+        if batch_id:
+            earlier = spark.read.parquet(f"{root}/seen").where(F.col("batch_id") < batch_id)
+            seen = F.timestamp_micros(F.lit(earlier.agg(F.max("latest")).first()[0]).cast("long"))
+        marked = accepted_on_time(df, ARRIVAL["text_lines"], "event_ts", delay_minutes, seen_before=seen)
+        counts = marked.groupBy("source", "window_start").agg(
+            F.count_if(~F.col("late")).alias("lines"), F.count_if("late").alias("late_lines")
+        )
+        write_batch(counts, f"{root}/counts", batch_id)
+        write_batch(marked.agg(F.max(F.unix_micros("event_ts")).alias("latest")), f"{root}/seen", batch_id)
+
+    run_available(writer.foreachBatch(per_batch))
+    stored = spark.read.schema("source string, window_start timestamp, lines long, late_lines long").parquet(f"{root}/counts")
+    return stored.groupBy("source", "window_start").agg(F.sum("lines").alias("lines"), F.sum("late_lines").alias("late_lines"))
+
+
+def on_time_hourly_lines(spark: SparkSession, tables_dir: str, replay_files: int | None = None) -> DataFrame:
+    """Hourly lines per source on a stream, without rows whose window the ten-minute watermark has closed."""
+    counts = _hourly_lines_by_lateness(spark, tables_dir, replay_files)
+    return counts.where("lines > 0").select("source", "window_start", "lines")
+
+
+def late_hourly_lines(spark: SparkSession, tables_dir: str, replay_files: int | None = None) -> DataFrame:
+    """How many lines the ten-minute watermark drops, per source and hour."""
+    counts = _hourly_lines_by_lateness(spark, tables_dir, replay_files)
+    return counts.where("late_lines > 0").select("source", "window_start", "late_lines")
 
 
 def watermarked_hourly_lines(spark: SparkSession, tables_dir: str, replay_files: int | None = None,
@@ -300,8 +361,8 @@ def watermarked_hourly_lines(spark: SparkSession, tables_dir: str, replay_files:
 
     Spark moves the watermark once per micro-batch, from the largest event time seen so far,
     and drops rows whose window has already closed. Returns the final upsert table
-    (``source, window_start, lines``) and the number of rows the watermark dropped, summed
-    from the query's state-operator metrics.
+    (``source, window_start, lines``) and the number of rows the watermark dropped: those of
+    the table that no window counts.
     """
     lines = table_stream(spark, tables_dir, "text_lines", replay_files).where(F.col("event_ts").isNotNull())
     counts = (
@@ -312,13 +373,11 @@ def watermarked_hourly_lines(spark: SparkSession, tables_dir: str, replay_files:
     )
     root, writer = _checkpointed(counts, "watermarked-hourly")
     sink = UpsertSink(f"{root}/table", ["source", "window_start"])
-    query = run_available(writer.outputMode("update").foreachBatch(sink.write))
-    dropped = sum(
-        int(op.get("numRowsDroppedByWatermark", 0))
-        for progress in query.recentProgress
-        for op in progress.get("stateOperators", [])
-    )
-    return sink.read(spark), dropped
+    run_available(writer.outputMode("update").foreachBatch(sink.write))
+    # Spark's own metric counts groups, not rows, and keeps only the last micro-batches.
+    arrived = read_table(spark, tables_dir, "text_lines").where(F.col("event_ts").isNotNull()).count()
+    accepted = sink.read(spark)
+    return accepted, arrived - (accepted.agg(F.sum("lines")).first()[0] or 0)
 
 
 def watermarked_hourly_line_counts(spark: SparkSession, tables_dir: str,
@@ -345,6 +404,16 @@ FROM events AS c JOIN events AS p ON c.user_id = p.user_id
 WHERE c.event_type = 'click' AND p.event_type = 'purchase'
   AND p.ts >= c.ts AND p.ts <= c.ts + INTERVAL 1 HOUR
 """
+LATE_HOURLY_LINES_SQL = """
+WITH o AS (
+  SELECT source, event_ts,
+         max(event_ts) OVER (ORDER BY ingest_ts, line_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS seen
+  FROM text_lines WHERE event_ts IS NOT NULL
+)
+SELECT source, date_trunc('hour', event_ts) AS window_start, count(*) AS late_lines
+FROM o WHERE date_trunc('hour', event_ts) + INTERVAL 1 HOUR <= seen - INTERVAL 10 MINUTE
+GROUP BY 1, 2
+"""
 UPSERTED_WORD_COUNTS_SQL = """
 SELECT word, cnt FROM (
   SELECT word, cnt, is_add,

@@ -26,68 +26,3 @@ def running_total(order: list[str], value: str, out: str, keep: list[str]):
         yield result
 
     return fn
-
-
-def running_count(order: list[str], out: str, keep: list[str], position: str | None = None):
-    """State: occurrences so far. Emits ``keep`` plus ``out`` = count including each row.
-
-    With ``position``, rows are items at a position inside records identified by ``order``;
-    identical records delivered twice are told apart by their occurrence number, so each
-    copy's items stay together: record, copy, then position.
-    """
-
-    def fn(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        seen = state.get[0] if state.exists else 0
-        pdf = pd.concat(list(batches), ignore_index=True)
-        if position is None:
-            pdf = pdf.sort_values(order, kind="stable")
-        else:
-            pdf = pdf.sort_values([*order, position], kind="stable")
-            pdf["_copy"] = pdf.groupby([*order, position], sort=False).cumcount()
-            pdf = pdf.sort_values([*order, "_copy", position], kind="stable")
-        counts = pd.Series(range(seen + 1, seen + len(pdf) + 1), dtype="int64")
-        state.update((int(seen + len(pdf)),))
-        result = pdf[keep].reset_index(drop=True)
-        result[out] = counts
-        yield result
-
-    return fn
-
-
-def silence_timer(timeout_us: int):
-    """Per-key last event time with an event-time timer ``timeout`` after it.
-
-    Rows of a key are taken in event-time order. A gap longer than the timeout between two
-    rows in the stream emits an alert at once; otherwise the timer set after the newest row
-    fires when the watermark passes it, and the key's state is then cleared. Rows older
-    than the key's newest row are late for this key and are skipped.
-    """
-
-    def fn(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        (source,) = key
-        if state.hasTimedOut:
-            (last,) = state.get
-            state.remove()
-            yield pd.DataFrame({"source": [source], "last_seen": [pd.Timestamp(last, unit="us", tz="UTC")],
-                                "alert_at": [pd.Timestamp(last + timeout_us, unit="us", tz="UTC")]})
-            return
-        pdf = pd.concat(list(batches), ignore_index=True)
-        times = sorted(int(t.value // 1000) for t in pd.to_datetime(pdf["event_ts"], utc=True))
-        last = state.get[0] if state.exists else None
-        alerts = []
-        for t in times:
-            if last is not None and t < last:
-                continue
-            if last is not None and t > last + timeout_us:
-                alerts.append(last)
-            last = t
-        state.update((last,))
-        state.setTimeoutTimestamp(last // 1000 + timeout_us // 1000)
-        if alerts:
-            yield pd.DataFrame({
-                "source": [source] * len(alerts),
-                "last_seen": [pd.Timestamp(a, unit="us", tz="UTC") for a in alerts],
-                "alert_at": [pd.Timestamp(a + timeout_us, unit="us", tz="UTC") for a in alerts],
-            })
-
-    return fn

@@ -23,8 +23,3 @@ CASES = [
 def test_job_matches_reference_sql(spark, job, sql, folder):
     d = tables_dir(folder)
     assert_same(job(spark, d), sql, d)
-
-
-def test_late_lines_are_counted(spark):
-    row = ej.late_line_count(spark, tables_dir("sf0.001")).first()
-    assert row.late_lines >= 0

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from riverbend.ml.svm import LinearSvm
+from riverbend.operators.ordering import global_offsets
 from riverbend.plans import event_jobs as ej
 from riverbend.plans import text_jobs as tj
 from riverbend.plans import vector_jobs as vj
@@ -42,3 +44,12 @@ def test_svm_round_needs_no_shuffle(spark):
     drawn, _ = svm._drawn_rows(rows, n, s)
     round_plan = _plan(svm._run_round(drawn.where(F.col("round") == 0), None, np.zeros(dim), float(n), {}))
     assert "Exchange" not in round_plan
+
+
+@pytest.mark.parametrize("weight", [None, "w"])
+def test_global_offsets_shuffle_the_rows_once(spark, weight):
+    placed = global_offsets(spark.range(1000).selectExpr("id", "id % 7 AS w"), ["id"], weight)
+    # The rows were dealt and stored by range; after that only the totals of the ranges move.
+    assert placed._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    before = {r.id: r.offset for r in placed.collect()}
+    assert before == {i: sum(j % 7 for j in range(i)) if weight else i for i in range(1000)}

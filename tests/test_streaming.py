@@ -2,13 +2,19 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
+from pyspark.sql import functions as F
 
 from riverbend.plans import changelog_jobs as cj
+from riverbend.plans import event_jobs as ej
 from riverbend.plans import number_jobs as nj
 from riverbend.plans import text_jobs as tj
+from riverbend.session import TABLE_SCHEMAS, job_dir, read_table
 from riverbend.streaming import jobs as sj
-from riverbend.streaming.source import custom_source_lines
+from riverbend.streaming.runner import run_available
+from riverbend.streaming.source import custom_source_lines, read_text_lines_stream
 from tests.conftest import assert_same, bag, duck, tables_dir
 
 SMALL = "sf0.001"
@@ -58,10 +64,14 @@ def test_upsert_sink_keeps_latest_per_word(spark):
     assert bag(got.collect()) == bag(want.collect())
 
 
-def test_resume_after_stop(spark):
-    d = tables_dir(SMALL)
+def test_resume_after_stop(spark, monkeypatch, tmp_path):
+    d, committed = tables_dir(SMALL), []
+    batches = lambda: len(list(tmp_path.glob("resumed-word-counts/checkpoint/commits/[0-9]*")))
+    monkeypatch.setattr(sj, "job_dir", lambda _, job: f"{tmp_path}/{job}")
+    monkeypatch.setattr(sj, "run_available", lambda writer: (committed.append(batches()), run_available(writer)))
     want = tj.WORD_COUNTS_SQL.replace("FROM text_lines", "FROM (SELECT DISTINCT * FROM text_lines)")
     assert_same(sj.resumed_word_counts(spark, d, replay_files=4), want, d)
+    assert 0 < committed[0] < batches()  # stopped midway
 
 
 @pytest.mark.parametrize("folder", [SMALL, "odd"])
@@ -81,7 +91,7 @@ def test_click_purchase_pairs(spark, folder):
 
 def test_custom_source_emits_every_row_once(spark):
     d = tables_dir(SMALL)
-    assert_same(custom_source_lines(spark, d, slices=3), "SELECT * FROM text_lines", d)
+    assert_same(custom_source_lines(spark, d), "SELECT * FROM text_lines", d)
 
 
 def test_named_stream_scan(spark):
@@ -89,28 +99,27 @@ def test_named_stream_scan(spark):
     assert_same(sj.named_stream_scan(spark, d), "SELECT * FROM text_lines", d)
 
 
-def test_silence_timers_match_batch_on_ordered_input(spark, tmp_path):
-    import datetime as dt
+@pytest.mark.parametrize("replay", [None, 4])
+@pytest.mark.parametrize("folder", [SMALL, "odd"])
+@pytest.mark.parametrize("job,sql", [
+    (sj.silence_alerts, ej.SILENCE_ALERTS_SQL),
+    (sj.on_time_hourly_lines, ej.ON_TIME_HOURLY_LINES_SQL),
+    (sj.late_hourly_lines, sj.LATE_HOURLY_LINES_SQL),
+], ids=["silence", "on_time", "late"])
+def test_event_time_streams_match_batch(spark, job, sql, folder, replay):
+    d = tables_dir(folder)
+    assert_same(job(spark, d, replay_files=replay), sql, d)
 
-    from riverbend.operators.event_time import silence_alerts
-    from riverbend.session import TABLE_SCHEMAS
 
-    # Made-up feeds for the test, delivered in event-time order over three files.
+def test_late_line_withdraws_an_alert(spark, tmp_path):
+    # Made-up feed, (arrival, event time) in minutes: the line at 25 arrives after the one at 50
+    # and closes the silence between 0 and 50.
     base = dt.datetime(2024, 3, 1, tzinfo=dt.timezone.utc)
-    minutes = {"a": [0, 10, 50, 55, 120, 125, 126], "b": [5, 6, 40, 200], "c": [300]}
-    rows = sorted(
-        ((i * 10 + j, src, base + dt.timedelta(minutes=m), base + dt.timedelta(minutes=m), "x")
-         for i, (src, ms) in enumerate(minutes.items()) for j, m in enumerate(ms)),
-        key=lambda r: r[2],
-    )
-    folder = tmp_path / "tables"
-    df = spark.createDataFrame(rows, TABLE_SCHEMAS["text_lines"])
-    df.coalesce(1).write.parquet(str(folder / "text_lines.parquet"))
-    got = sj.silence_alerts_stream(spark, str(folder), replay_files=3)
-    want = silence_alerts(df, "source", "event_ts", "line_id", 30)
-    # The stream fires a key's last timer only when later rows move the watermark past it,
-    # which here holds for every timer the batch form fires.
-    assert bag(got.collect()) == bag(want.collect())
+    at = lambda m: base + dt.timedelta(minutes=m)
+    rows = [(i, "a", at(event), at(arrival), "x") for i, (arrival, event) in enumerate([(0, 0), (50, 50), (51, 25), (200, 200)])]
+    spark.createDataFrame(rows, TABLE_SCHEMAS["text_lines"]).write.parquet(f"{tmp_path}/text_lines.parquet")
+    got = sj.silence_alerts(spark, str(tmp_path), replay_files=4)
+    assert bag(got.collect()) == bag([("a", at(50), at(80))])
 
 
 def test_watermark_drops_are_counted(spark):
@@ -122,22 +131,18 @@ def test_watermark_drops_are_counted(spark):
     assert dropped >= 0
 
 
-def test_custom_source_resumes_from_committed_offset(spark):
-    from riverbend.session import job_dir, table_path
-    from riverbend.streaming.runner import run_available
-    from riverbend.streaming.source import read_text_lines_stream
+def test_custom_source_resumes_after_the_table_has_grown(spark, tmp_path):
+    lines = read_table(spark, tables_dir(SMALL), "text_lines")
+    middle = lines.agg(F.percentile_approx("ingest_ts", 0.5)).first()[0]
+    root, table = job_dir(spark, "custom-resume"), str(tmp_path / "text_lines")
 
-    d = tables_dir(SMALL)
-    root = job_dir(spark, "custom-resume")
-
-    def run(available):
-        stream = read_text_lines_stream(spark, table_path(d, "text_lines"), slices=4, available_slices=available)
-        run_available(stream.writeStream.option("checkpointLocation", f"{root}/ck").format("parquet")
-                      .option("path", f"{root}/out"))
-
-    run(2)
-    first = spark.read.parquet(f"{root}/out").count()
-    run(None)
-    total = duck("SELECT count(*) FROM text_lines", d)[0][0]
-    assert 0 < first < total
-    assert_same(spark.read.parquet(f"{root}/out"), "SELECT * FROM text_lines", d)
+    def run():
+        stream = read_text_lines_stream(spark, table)
+        run_available(stream.writeStream.option("checkpointLocation", f"{root}/ck").format("parquet").option("path", f"{root}/out"))
+        return spark.read.parquet(f"{root}/out")
+
+    early = lines.where(F.col("ingest_ts") <= middle)
+    early.repartition(3).write.parquet(table)
+    assert bag(run().collect()) == bag(early.collect())
+    lines.where(F.col("ingest_ts") > middle).repartition(2).write.mode("append").parquet(table)
+    assert bag(run().collect()) == bag(lines.collect())
