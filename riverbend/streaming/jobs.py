@@ -181,15 +181,17 @@ def retracted_word_counts(spark: SparkSession, tables_dir: str, replay_files: in
     return sink.read(spark)
 
 
-def _run_word_count_stream(spark: SparkSession, tables_dir: str, replay_files: int | None, job: str) -> str:
+def _run_word_count_stream(spark: SparkSession, tables_dir: str, replay_files: int | None, job: str,
+                           with_changes: bool = False) -> str:
     """Run the per-token word count stream; returns the folder holding its outputs.
 
     Per micro-batch ``N`` it writes, each under ``batch_id=N`` and replacing a retried attempt:
 
     * ``rolling``: every token with its ``seq`` (place in arrival order over the whole
       stream) and ``cnt`` (occurrences of its word so far);
-    * ``changes``: the changelog a retract sink receives -- for each token a withdrawal of
-      the old count (unless it is the word's first) and an addition of the new one;
+    * ``changes`` (only ``with_changes``): the changelog a retract sink receives -- for each
+      token a withdrawal of the old count (unless it is the word's first) and an addition of
+      the new one;
     * ``state``: the count of every word after the batch, and ``tokens``: tokens so far.
 
     The state is read back from the previous batch, so a retried batch recomputes the same
@@ -227,13 +229,14 @@ def _run_word_count_stream(spark: SparkSession, tables_dir: str, replay_files: i
         write_batch(ranked.select("line_id", "pos", "word", "seq", cnt.cast("long").alias("cnt")),
                     f"{root}/rolling", batch_id)
         rolling = spark.read.parquet(f"{root}/rolling/batch_id={batch_id}")
-        add = F.struct(F.lit(True).alias("is_add"), F.col("cnt").alias("c"))
-        withdraw = F.struct(F.lit(False).alias("is_add"), (F.col("cnt") - 1).alias("c"))
-        msgs = F.when(F.col("cnt") == 1, F.array(add)).otherwise(F.array(withdraw, add))
-        changes = rolling.select("seq", "word", F.explode(msgs).alias("m")).select(
-            F.col("m.is_add").alias("is_add"), "seq", "word", F.col("m.c").alias("cnt")
-        )
-        write_batch(changes, f"{root}/changes", batch_id)
+        if with_changes:
+            add = F.struct(F.lit(True).alias("is_add"), F.col("cnt").alias("c"))
+            withdraw = F.struct(F.lit(False).alias("is_add"), (F.col("cnt") - 1).alias("c"))
+            msgs = F.when(F.col("cnt") == 1, F.array(add)).otherwise(F.array(withdraw, add))
+            changes = rolling.select("seq", "word", F.explode(msgs).alias("m")).select(
+                F.col("m.is_add").alias("is_add"), "seq", "word", F.col("m.c").alias("cnt")
+            )
+            write_batch(changes, f"{root}/changes", batch_id)
         batch_counts = rolling.groupBy("word").agg(F.count(F.lit(1)).alias("cnt"))
         merged = batch_counts if counts_before is None else counts_before.unionByName(batch_counts)
         write_batch(merged.groupBy("word").agg(F.sum("cnt").alias("cnt")), f"{root}/state", batch_id)
@@ -246,7 +249,7 @@ def _run_word_count_stream(spark: SparkSession, tables_dir: str, replay_files: i
 
 def changelog_stream(spark: SparkSession, tables_dir: str, replay_files: int | None = None) -> DataFrame:
     """The word-count changelog emitted while lines stream in (see :func:`_run_word_count_stream`)."""
-    root = _run_word_count_stream(spark, tables_dir, replay_files, "changelog-stream")
+    root = _run_word_count_stream(spark, tables_dir, replay_files, "changelog-stream", with_changes=True)
     return spark.read.parquet(f"{root}/changes").select("is_add", "seq", "word", "cnt")
 
 
