@@ -49,6 +49,9 @@ def test_ratings_and_predictions(spark):
     rows = out.collect()
     assert len(rows) == lj.customer_part_ratings(spark, d).count()
     assert all(r.prediction == r.prediction for r in rows)
+    # Closer to the ratings than their mean is.
+    mean = sum(r.rating for r in rows) / len(rows)
+    assert sum((r.prediction - r.rating) ** 2 for r in rows) < 0.5 * sum((mean - r.rating) ** 2 for r in rows)
 
 
 def test_iterated_weights_lower_the_objective(spark):
@@ -57,6 +60,7 @@ def test_iterated_weights_lower_the_objective(spark):
     three = lj.iterated_weights(spark, d, rounds=3).first()
     assert three["round"] == 3 and one["round"] == 1
     assert len(three.weights) == 4
+    assert three.objective < one.objective < 1.0  # zero weights score 1
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
