@@ -20,7 +20,10 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents that share four fifths of their five-word shingles, keep the one with the smallest id."""
+    """Of documents that share four fifths of their five-word shingles, keep the one with the smallest id.
+
+    Rows that repeat an id are one document: they stay or go together.
+    """
     found = shingle_join.similar_documents(docs, words=5, min_percent=80)
     return docs.join(found.where("doc_id <> component_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
 

@@ -191,7 +191,8 @@ def similar_documents(docs: DataFrame, words: int = 5, min_percent: int = 80) ->
     """``doc_id, n_shingles, component_id`` for every row of ``docs`` (``doc_id, text``).
 
     ``component_id`` is the smallest ``doc_id`` reachable over links. Letters A-Z match their
-    lower case. Rows without an id are left out, as nothing could refer to them.
+    lower case. Rows without an id are left out, as nothing could refer to them. Where rows with
+    different texts share an id, the links of each text count for that id.
     """
     spark, path = docs.sparkSession, job_dir(docs.sparkSession, "shingle-join")
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id IS NOT NULL")
@@ -221,7 +222,7 @@ def similar_documents(docs: DataFrame, words: int = 5, min_percent: int = 80) ->
     classes = sets.where("n > 0").groupBy("digest").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
     classes.write.parquet(f"{path}/classes")
     classes = spark.read.schema(classes.schema).parquet(f"{path}/classes")
-    linkable = sets.where("tokens IS NOT NULL").join(classes.select("digest", "doc_id"), ["digest", "doc_id"]).dropDuplicates(["doc_id"])
+    linkable = sets.where("tokens IS NOT NULL").join(classes.select("digest", "doc_id"), ["digest", "doc_id"]).dropDuplicates(["doc_id", "digest"])
     linkable = linkable.select("doc_id", "n", "tokens")
     linkable.write.parquet(f"{path}/linkable")
     linkable = spark.read.schema("doc_id long, n long, tokens binary").parquet(f"{path}/linkable")

@@ -45,6 +45,13 @@ def test_similar_documents_equal_all_pairs(spark, monkeypatch, words, percent, t
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == {i: (len(s), want[i]) for i, s in enumerate(sets)}
 
 
+def test_texts_that_share_an_id_keep_their_links(spark):
+    first, second = (" ".join(f"{letter}{i}" for i in range(40)) for letter in "ab")
+    rows = [(1, first + " x"), (3, first), (3, second), (3, second), (7, second + " y"), (9, "alone here")]
+    got = {(r.doc_id, r.component_id) for r in shingle_join.similar_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {(1, 1), (3, 1), (7, 1), (9, 9)}
+
+
 def test_vector_links_equal_all_pairs(spark, monkeypatch):
     monkeypatch.setattr(near_vectors, "BLOCK_ROWS", 40)  # cuts buckets into blocks
     rng = np.random.default_rng(4)
