@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from riverbend.ml import knn
 from riverbend.plans import learner_jobs as lj
 from riverbend.plans import vector_jobs as vj
 from riverbend.plans import wordcount_jobs as wj
@@ -64,11 +65,34 @@ def test_iterated_weights_lower_the_objective(spark):
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
-def test_knn_final_adaptive_search(spark, monkeypatch, folder):
-    # With a single narrow round, most queries go through the final search sized by their
-    # k-th distance; the answer must still be exact.
-    from riverbend.ml import knn
-
-    monkeypatch.setattr(knn, "RADII", (0,))
+def test_knn_with_many_small_leaves_and_blocks(spark, monkeypatch, folder):
+    for size, rows in {"LEAF_ROWS": 12, "BLOCK_ROWS": 5, "BLOCK_QUERIES": 3}.items():
+        monkeypatch.setattr(knn, size, rows)
     d = tables_dir(folder)
     assert_same(lj.nearest_training_vectors(spark, d), lj.NEAREST_TRAINING_VECTORS_SQL, d)
+
+
+def _pairs_compared(queries, rows, k=5):
+    tree = knn.LeafTree(rows, len(rows) // 64)
+    leaf = tree.first[tree.descend(rows)]
+    inside = [rows[leaf == i] for i in range(tree.leaves)]
+    counts = np.array([len(r) for r in inside])
+    tree.measure(counts, np.stack([r.min(axis=0) for r in inside]), np.stack([r.max(axis=0) for r in inside]), 1 << 14)
+    found, total = np.full((len(queries), k), np.inf), 0
+    for radius in (None, found):
+        row, near = tree.visits(queries, k, None if radius is None else found[:, -1])
+        total += counts[near].sum()
+        for i, n in zip(row, near):
+            found[i] = np.sort([*found[i], *np.linalg.norm(inside[n] - queries[i], axis=1)])[:k]
+    everything = np.sort(np.linalg.norm(queries[:, None] - rows, axis=2), axis=1)[:, :k]
+    assert np.allclose(found, everything)
+    return total
+
+
+def test_knn_outlier_does_not_widen_the_search():
+    rng = np.random.default_rng(8)
+    dense, spread = rng.normal(size=(2000, 4)) * 0.01, rng.normal(size=(2000, 4)) * [1, 10, 100, 1000]
+    rows, queries = np.concatenate([dense, spread]), np.concatenate([dense[:100], spread[:100]]) + 0.001
+    plain = _pairs_compared(queries, rows)
+    assert plain < 0.25 * len(queries) * len(rows)
+    assert _pairs_compared(queries, np.concatenate([rows, [[1e9, -1e9, 1e9, 1e9]]])) < 1.5 * plain
