@@ -83,21 +83,19 @@ def _pack(docs: list[tuple], chunk: int, bits: int) -> pd.DataFrame:
     kept = np.repeat(count > 1, count)
     head = np.array([(i, len(s)) for i, _, s in docs], np.int64)
     digests = b"".join(d for _, d, _ in docs)
-    # The chunk's own part passes through a bucket unchanged.
-    rows.append((chunk % (1 << bits), chunk, hashes[kept].tobytes(), owner[kept].tobytes(), digests, None, head.tobytes()))
+    # The chunk's own part stays alone in a bucket below zero and passes through unchanged.
+    rows.append((-1 - chunk, chunk, hashes[kept].tobytes(), owner[kept].tobytes(), digests, None, head.tobytes()))
     return pd.DataFrame(rows, columns=["bucket", "chunk", *_BINARY])
 
 
 def _frequencies(key: tuple, group: pd.DataFrame, bits: int) -> pd.DataFrame:
     """For one bucket: the shingles held by two documents or more, as tokens, for every chunk."""
-    own = group["docs"].notna()
-    parts = group[~own]
-    single = [np.frombuffer(x, np.uint32) for x in parts["single"]]
-    multi = [np.frombuffer(x, np.uint32) for x in parts["multi"]]
-    if not single:
+    if key[0] < 0:
         return group
+    single = [np.frombuffer(x, np.uint32) for x in group["single"]]
+    multi = [np.frombuffer(x, np.uint32) for x in group["multi"]]
     values = np.concatenate([*single, *multi])
-    weights = np.concatenate([np.ones(sum(map(len, single))), *[np.frombuffer(x, np.uint32) for x in parts["multi_n"]]])
+    weights = np.concatenate([np.ones(sum(map(len, single))), *[np.frombuffer(x, np.uint32) for x in group["multi_n"]]])
     distinct, place = np.unique(values, return_inverse=True)
     n = np.bincount(place, weights, len(distinct))
     # Tokens sort by frequency (in quarter powers of two), then by hash.
@@ -105,13 +103,13 @@ def _frequencies(key: tuple, group: pd.DataFrame, bits: int) -> pd.DataFrame:
     token = rank << np.uint64(56) | distinct.astype(np.uint64) << np.uint64(bits) | np.uint64(key[0])
     token, shared = token[place], n[place] > 1
     rows, at, multi_at = [], 0, sum(map(len, single))
-    for chunk, s, d, m in zip(parts["chunk"], single, parts["single_doc"], multi):
+    for chunk, s, d, m in zip(group["chunk"], single, group["single_doc"], multi):
         keep = shared[at : at + len(s)]
         if keep.any() or len(m):
             mine, theirs = token[at : at + len(s)][keep], token[multi_at : multi_at + len(m)]
             rows.append((key[0], chunk, mine.tobytes(), np.frombuffer(d, np.uint16)[keep].tobytes(), theirs.tobytes(), None, None))
         at, multi_at = at + len(s), multi_at + len(m)
-    return pd.concat([pd.DataFrame(rows, columns=group.columns), group[own]]) if own.any() else pd.DataFrame(rows, columns=group.columns)
+    return pd.DataFrame(rows, columns=group.columns)
 
 
 def _document_sets(group: pd.DataFrame, percent: int) -> pd.DataFrame:

@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from riverbend.llm import near_vectors, shingle_join
@@ -52,6 +53,16 @@ def test_texts_that_share_an_id_keep_their_links(spark):
     assert got == {(1, 1), (3, 1), (7, 1), (9, 9)}
 
 
+def test_chunks_of_many_partitions_do_not_meet_in_one_bucket(spark, monkeypatch):
+    docs = [(i, b"0" * 16, shingle_join.shingle_hashes(f"a b c d e f {i}", 3)) for i in range(5)]
+    packed = pd.concat([shingle_join._pack(docs, part << 32, bits=3) for part in range(40)])
+    assert packed.groupby("bucket")["docs"].count().max() == 1
+    monkeypatch.setattr(shingle_join, "BUCKET_SHINGLES", 50)  # several buckets for few texts
+    rows = [(i, " ".join(f"w{i % 30}x{k}" for k in range(20))) for i in range(90)]
+    got = shingle_join.similar_documents(spark.createDataFrame(rows, "doc_id long, text string").repartition(7, "doc_id")).collect()
+    assert {r.doc_id: r.component_id for r in got} == {i: i % 30 for i in range(90)}
+
+
 def test_vector_links_equal_all_pairs(spark, monkeypatch):
     monkeypatch.setattr(near_vectors, "BLOCK_ROWS", 40)  # cuts buckets into blocks
     rng = np.random.default_rng(4)
