@@ -3,6 +3,8 @@
 Each word gets a score per language from its letter sequences; the word's script first rules
 out languages that do not use it. A Viterbi pass over the words, with a penalty for switching,
 then labels spans. A text's language is the one that covers most of its words with letters.
+Words are cut where the script changes, and text written without spaces into short pieces; each
+piece then counts as a word.
 
 The model is trained from labelled texts: letter sequences are counted in Spark over a hash
 sample of about ``TEXTS_PER_LANGUAGE`` texts per language (all, where there are fewer).
@@ -31,8 +33,8 @@ UNDETERMINED = "und"
 # First code points of script blocks, in order; a letter belongs to the last block before it.
 SCRIPT_STARTS = {
     0x0000: "latin", 0x0370: "greek", 0x0400: "cyrillic", 0x0530: "armenian", 0x0590: "hebrew", 0x0600: "arabic",
-    0x0900: "devanagari", 0x0980: "indic", 0x0E00: "thai", 0x0E80: "other", 0x10A0: "georgian", 0x1100: "hangul",
-    0x1200: "other", 0x1E00: "latin", 0x1F00: "greek", 0x2000: "other", 0x3040: "kana", 0x3100: "other", 0x3400: "han",
+    0x0900: "devanagari", 0x0980: "indic", 0x0E00: "thai", 0x0E80: "lao", 0x0F00: "tibetan", 0x1000: "myanmar",
+    0x10A0: "georgian", 0x1100: "hangul", 0x1200: "other", 0x1780: "khmer", 0x1800: "other", 0x1E00: "latin", 0x1F00: "greek", 0x2000: "other", 0x3040: "kana", 0x3100: "other", 0x3400: "han",
     0xA000: "other", 0xAC00: "hangul", 0xD7B0: "other", 0xF900: "han", 0xFB00: "latin", 0xFB1D: "hebrew", 0xFB50: "arabic",
     0xFE00: "other", 0xFF21: "latin", 0xFF5B: "kana", 0x10000: "other", 0x20000: "han",
 }
@@ -41,15 +43,46 @@ _SCRIPTS = list(SCRIPT_STARTS.values())
 # A language uses a script if this share of its words is written in it.
 MIN_SCRIPT_SHARE = 0.005
 _NO_LETTERS = re.compile(r"[\W\d_]+")
+# Scripts that put no spaces between words; most letters of a piece in these, and in all others.
+UNSPACED = {"han", "kana", "thai", "lao", "tibetan", "myanmar", "khmer"}
+SHORT_PIECE, LONG_PIECE = 4, 60
+
+
+def _piece_pattern() -> re.Pattern:
+    """Up to so many letters of one script, with the signs around them; or signs alone."""
+    sign = r"(?:[^\w\s]|[\d_\u2070-\u2fff\u3001-\u303f])"
+    blocks: dict[str, str] = {}
+    for start, end, script in zip(_STARTS, [*_STARTS[1:], 0x110000], _SCRIPTS):
+        blocks[script] = blocks.get(script, "") + f"\\U{start:08x}-\\U{end - 1:08x}"
+    runs = [rf"(?:(?=\w)[{block}]{sign}*+){{1,{SHORT_PIECE if script in UNSPACED else LONG_PIECE}}}+" for script, block in blocks.items()]
+    return re.compile(rf"{sign}*+(?:{'|'.join(runs)})|{sign}++")
+
+
+_PIECE = _piece_pattern()
+_OTHER_SCRIPT = re.compile("[\u0370-\u1dff\u1f00-\u1fff\u3040-\U0010ffff]")
+
+
+def text_pieces(text: str) -> list[str]:
+    """The words of a text, cut where the script changes and where a run of letters is long."""
+    words = text.split()
+    if _OTHER_SCRIPT.search(text) or max(map(len, words), default=0) > LONG_PIECE:
+        return _PIECE.findall(text)
+    return words
 
 
 def word_features(word: str) -> tuple[str, list[str]]:
-    """Script and letter sequences (up to three letters, word ends marked) of a word; '' and none without letters."""
+    """Script and letter sequences of a word; '' and none without letters.
+
+    Sequences have up to three letters, with word ends marked. Pieces of unspaced text end anywhere
+    and a letter says more there: they give their letters and pairs of letters.
+    """
     letters = _NO_LETTERS.sub("", word).lower()
     if not letters:
         return "", []
     script = _SCRIPTS[int(np.searchsorted(_STARTS, ord(letters[0]), "right")) - 1] if letters[0] > "ɏ" else "latin"
-    marked = f"^{letters[:60]}$"
+    if script in UNSPACED:
+        return script, [*letters, *map("".join, zip(letters, letters[1:]))]
+    marked = f"^{letters}$"
     return script, [marked[i : i + 3] for i in range(len(marked) - 2)]
 
 
@@ -77,7 +110,7 @@ def train(docs: DataFrame, per_language: int = TEXTS_PER_LANGUAGE) -> LanguageMo
             for lang, texts in batch.groupby("lang")["text"]:
                 found, words = Counter(), Counter()
                 for text in texts:
-                    words.update(text.split())
+                    words.update(text_pieces(text))
                 for word, n in words.items():
                     script, sequences = word_features(word)
                     if script:
@@ -182,7 +215,11 @@ def _spans(text: str, labels: np.ndarray, languages: list[str]) -> list[dict]:
     edges = [0, *(np.flatnonzero(np.diff(labels)) + 1).tolist(), len(labels)]
     if len(edges) == 2:
         return [{"begin": len(text) - len(text.lstrip()), "end": len(text.rstrip()), "lang": languages[labels[0]]}]
-    words = [m.span() for m in re.finditer(r"\S+", text)]
+    words, at = [], 0
+    for piece in text_pieces(text):
+        begin = text.index(piece, at)
+        at = begin + len(piece)
+        words.append((begin, at))
     return [{"begin": words[a][0], "end": words[b - 1][1], "lang": languages[labels[a]]} for a, b in zip(edges, edges[1:])]
 
 
@@ -202,7 +239,7 @@ def label_languages(docs: DataFrame, model: LanguageModel, text: str = "text") -
             if len(words.index) > CACHED_WORDS:
                 words.start()
             texts = batch["_text"].fillna("").tolist()
-            codes = [words.add(t.split()) for t in texts]
+            codes = [words.add(text_pieces(t)) for t in texts]
             table, lettered = words.table(), np.array(words.lettered, bool)
             found = []
             for t, code, labels in zip(texts, codes, label_words(codes, table)):

@@ -70,6 +70,29 @@ def test_languages_of_held_out_and_odd_texts(spark):
     assert languages.train(docs.limit(0)).languages == []
 
 
+def test_languages_of_text_without_spaces(spark):
+    rng = random.Random(3)
+    letters = {"zh": "的一是不了人我在有他这中大来上国", "ja": "のはにをたがでしれさ日本語学生私", "th": "กขคงจชดตนบปมยรลว"}
+    make = lambda lang, n: "".join(rng.choice(letters[lang]) for _ in range(n))
+    known = [(i, make(lang, 80), lang) for i, lang in enumerate([*letters] * 20)] + [(100 + i, " ".join(rng.choices(WORDS, k=30)), "en") for i in range(20)]
+    model = languages.train(spark.createDataFrame(known, "doc_id long, text string, lang string"))
+    zh, ja, th = make("zh", 200), make("ja", 300), make("th", 150)
+    texts = [f"Maple{zh}", zh + ja, f"{th}，{ja}", "maple" * 40 + zh]
+    found = {r.doc_id: r for r in languages.label_languages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), model).collect()}
+    assert [found[i].lang_pred for i in range(4)] == ["zh", "ja", "ja", "zh"]
+    assert [(s.begin, s.end, s.lang) for s in found[0].lang_spans] == [(0, 5, "en"), (5, 205, "zh")]
+    assert [s.lang for s in found[1].lang_spans] == ["zh", "ja"] and abs(found[1].lang_spans[1].begin - 200) <= 4
+    assert [s.lang for s in found[3].lang_spans] == ["en", "zh"]
+
+
+def test_pieces_hold_every_letter_and_keep_usual_words():
+    for text in ["Don't stop, 3 naïve cafés — “yes”!", "", " \n", "x" * 150 + " y", "Привет,мир! Sony是日本の会社です。 ภาษาไทย 😀 ₂ __", "\u3000한국어 text\u2028δ,β"]:
+        pieces_ = languages.text_pieces(text)
+        assert "".join(pieces_) == "".join(text.split())
+        assert languages._PIECE.findall(text) == pieces_
+    assert languages.text_pieces("Don't stop, “Привет, мир”") == ["Don't", "stop,", "“Привет,", "мир”"]
+
+
 def test_viterbi_labels_equal_the_best_of_all_sequences():
     from itertools import product
 
