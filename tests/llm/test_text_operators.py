@@ -59,6 +59,21 @@ def test_every_speaker_sees_the_dialogue_as_its_assistant(spark):
     assert "<|im_start|>user name=ann\nBye" in view["bob"].text and view["bob"].text.count("<|im_start|>") == 5
 
 
+def test_long_dialogues_keep_their_system_turns_in_every_part(spark):
+    turns = [(1, 0, "system", "Be kind."), (1, 25, "system", "Be brief."), *((1, i, "ann" if i % 2 else "bob", f"t{i:02}") for i in range(1, 41))]
+    turns += [(None, i % 3, "system" if i % 9 == 0 else "eve", f"n{i:02}") for i in range(45)] + [(2, 300, "ann", "late"), (2, 0, "system", "Hello.")]
+    rows = chat.render_views(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string"), turns_per_part=10).collect()
+    said = {(r.conv_id, r.speaker, r.part): re.findall(r"\n(.*)<\|im_end\|>", r.text) for r in rows}
+    assert said[2, "ann", 0] == ["Hello.", "late"]
+    whole = [t for _, _, _, t in sorted(t for t in turns if t[0] == 1)]
+    for part in range(5):
+        own = whole[10 * part : 10 * part + 10]
+        before = [t for t in whole[: 10 * part] if t.startswith("Be")]
+        assert said[1, "ann", part] == said[1, "bob", part] == before + own
+    unnamed = [said[None, "eve", part] for part in range(5)]
+    assert [len(x) for x in unnamed] == [10, 10, 10, 10, 5] and sorted(sum(unnamed, [])) == [f"n{i:02}" for i in range(45)]
+
+
 def test_languages_of_held_out_and_odd_texts(spark):
     docs = spark.read.parquet(f"{tables_dir('sf0.01')}/documents.parquet").select("doc_id", "text", "lang")
     model = languages.train(docs.where("doc_id % 4 <> 2"))
