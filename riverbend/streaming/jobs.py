@@ -384,8 +384,12 @@ def watermarked_hourly_lines(spark: SparkSession, tables_dir: str, replay_files:
 
 
 def watermarked_hourly_line_counts(spark: SparkSession, tables_dir: str,
-                                   replay_files: int | None = None) -> DataFrame:
-    """The accepted hourly counts of :func:`watermarked_hourly_lines`; the drop count is logged."""
+                                   replay_files: int | None = 32) -> DataFrame:
+    """The accepted hourly counts of :func:`watermarked_hourly_lines`; the drop count is logged.
+
+    The table is replayed in arrival order in many micro-batches: rows are late by the
+    watermark that stood two micro-batches before, so with a few large ones none would be.
+    """
     accepted, dropped = watermarked_hourly_lines(spark, tables_dir, replay_files)
     LOG.info("rows dropped by the ten-minute watermark: %d", dropped)
     return accepted

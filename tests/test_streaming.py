@@ -131,6 +131,12 @@ def test_watermark_drops_are_counted(spark):
     assert dropped >= 0
 
 
+def test_watermark_moves_between_micro_batches_by_default(spark):
+    d = tables_dir("sf0.01")
+    total = duck("SELECT count(*) FROM text_lines WHERE event_ts IS NOT NULL", d)[0][0]
+    assert 0 < sum(r.lines for r in sj.watermarked_hourly_line_counts(spark, d).collect()) < total
+
+
 def test_custom_source_resumes_after_the_table_has_grown(spark, tmp_path):
     lines = read_table(spark, tables_dir(SMALL), "text_lines")
     middle = lines.agg(F.percentile_approx("ingest_ts", 0.5)).first()[0]
