@@ -27,6 +27,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
@@ -35,8 +36,10 @@ from pyspark.sql import functions as F
 from riverbend.llm.components import connected_components
 from riverbend.session import job_dir, read_table
 
-# Documents and shingles per chunk, shingles per frequency bucket, and shingles per join task.
-CHUNK_DOCS, CHUNK_SHINGLES = 8192, 3_000_000
+# Documents and shingles per chunk (packing one takes about 40 bytes a shingle), texts taken out of
+# a batch at once, shingles per frequency bucket, and shingles per join task.
+CHUNK_DOCS, CHUNK_SHINGLES = 8192, 500_000
+TEXTS_AT_ONCE = 64
 BUCKET_SHINGLES = 1_500_000
 TASK_SHINGLES = 4_000_000
 
@@ -59,36 +62,35 @@ def shingle_hashes(text: str | None, words: int) -> np.ndarray:
     return np.unique(total)
 
 
-def _pack(docs: list[tuple], chunk: int, bits: int) -> pd.DataFrame:
+def _pack(docs: list[tuple], chunk: int, bits: int) -> pa.RecordBatch:
     """Rows of one chunk: its shingles by bucket, and its documents with the shingles they share."""
-    sets = [s for *_, s in docs]
-    low = np.uint64((1 << (32 + bits)) - 1)
-    hashes = np.concatenate(sets) & low
-    owner = np.repeat(np.arange(len(sets), dtype=np.uint16), [len(s) for s in sets])
+    sizes = [len(s) for *_, s in docs]
+    hashes = np.concatenate([np.zeros(0, np.uint64), *[s for *_, s in docs]])
+    hashes &= np.uint64((1 << (32 + bits)) - 1)
     order = np.argsort(hashes, kind="stable")
-    hashes, owner = hashes[order], owner[order]
+    hashes, owner = hashes[order], np.repeat(np.arange(len(docs), dtype=np.uint16), sizes)[order]
+    del order
+    # The upper bits name the bucket, so sorted hashes lie bucket by bucket.
     first = np.flatnonzero(np.concatenate([[True], hashes[1:] != hashes[:-1]])) if len(hashes) else np.zeros(0, np.int64)
     count = np.diff(np.append(first, len(hashes)))
-    lone, many = first[count == 1], first[count > 1]
-    own_bucket = lambda at: (hashes[at] & np.uint64((1 << bits) - 1)).astype(np.int64)
-    short = lambda at: (hashes[at] >> np.uint64(bits)).astype(np.uint32)
-    rows, lone_bucket, many_bucket, many_n = [], own_bucket(lone), own_bucket(many), count[count > 1].astype(np.uint32)
-    lone_order, many_order = np.argsort(lone_bucket, kind="stable"), np.argsort(many_bucket, kind="stable")
-    edges = np.arange((1 << bits) + 1)
-    a, b = np.searchsorted(lone_bucket[lone_order], edges), np.searchsorted(many_bucket[many_order], edges)
-    for bucket in range(1 << bits):
-        one, two = lone_order[a[bucket] : a[bucket + 1]], many_order[b[bucket] : b[bucket + 1]]
-        if len(one) or len(two):
-            rows.append((bucket, chunk, short(lone[one]).tobytes(), owner[lone[one]].tobytes(), short(many[two]).tobytes(), many_n[two].tobytes(), None))
+    lone, many, many_n = first[count == 1], first[count > 1], count[count > 1].astype(np.uint32)
+    edges = np.arange((1 << bits) + 1, dtype=np.uint64) << np.uint64(32)
+    a, b = np.searchsorted(hashes[lone], edges), np.searchsorted(hashes[many], edges)
+    rows = []
+    for bucket in np.flatnonzero((np.diff(a) > 0) | (np.diff(b) > 0)).tolist():
+        one, two = lone[a[bucket] : a[bucket + 1]], many[b[bucket] : b[bucket + 1]]
+        times = many_n[b[bucket] : b[bucket + 1]]
+        rows.append((bucket, chunk, hashes[one].astype(np.uint32).tobytes(), owner[one].tobytes(), hashes[two].astype(np.uint32).tobytes(), times.tobytes(), None))
     kept = np.repeat(count > 1, count)
     head = np.array([(i, len(s)) for i, _, s in docs], np.int64)
     digests = b"".join(d for _, d, _ in docs)
     # The chunk's own part stays alone in a bucket below zero and passes through unchanged.
     rows.append((-1 - chunk, chunk, hashes[kept].tobytes(), owner[kept].tobytes(), digests, None, head.tobytes()))
-    return pd.DataFrame(rows, columns=["bucket", "chunk", *_BINARY])
+    kinds = [pa.int64(), pa.int64(), *[pa.binary()] * len(_BINARY)]
+    return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names=["bucket", "chunk", *_BINARY])
 
 
-def _frequencies(key: tuple, group: pd.DataFrame, bits: int) -> pd.DataFrame:
+def _frequencies(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
     """For one bucket: the shingles held by two documents or more, as tokens, for every chunk."""
     if key[0] < 0:
         return group
@@ -100,7 +102,7 @@ def _frequencies(key: tuple, group: pd.DataFrame, bits: int) -> pd.DataFrame:
     n = np.bincount(place, weights, len(distinct))
     # Tokens sort by frequency (in quarter powers of two), then by hash.
     rank = np.ceil(np.log2(np.maximum(n, 1)) * 4).astype(np.uint64)
-    token = rank << np.uint64(56) | distinct.astype(np.uint64) << np.uint64(bits) | np.uint64(key[0])
+    token = rank << np.uint64(56) | np.uint64(key[0] << 32) | distinct.astype(np.uint64)
     token, shared = token[place], n[place] > 1
     rows, at, multi_at = [], 0, sum(map(len, single))
     for chunk, s, d, m in zip(group["chunk"], single, group["single_doc"], multi):
@@ -198,10 +200,12 @@ def similar_documents(docs: DataFrame, words: int = 5, min_percent: int = 80) ->
     # About one shingle per six characters.
     bits = max(0, math.ceil(math.log2(max(1, letters / 6 / BUCKET_SHINGLES))))
 
-    def chunks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, number, held, size = TaskContext.get().partitionId(), 0, [], 0
-        for batch in batches:
-            for doc, text in zip(batch["doc_id"].tolist(), batch["text"]):
+        # Few texts at a time become Python strings, so that a batch is not held twice.
+        pieces = (batch.slice(at, TEXTS_AT_ONCE) for batch in batches for at in range(0, batch.num_rows, TEXTS_AT_ONCE))
+        for piece in pieces:
+            for doc, text in zip(piece["doc_id"].to_pylist(), piece["text"].to_pylist()):
                 found = shingle_hashes(text, words)
                 held.append((doc, xxhash.xxh3_128_digest(found.tobytes()), found))
                 size += len(found)
@@ -211,8 +215,8 @@ def similar_documents(docs: DataFrame, words: int = 5, min_percent: int = 80) ->
         if held:
             yield _pack(held, part << 32 | number, bits)
 
-    packed = docs.mapInPandas(chunks, _PACKED)
-    answered = packed.groupBy("bucket").applyInPandas(lambda key, group: _frequencies(key, group, bits), _PACKED)
+    packed = docs.mapInArrow(chunks, _PACKED)
+    answered = packed.groupBy("bucket").applyInPandas(_frequencies, _PACKED)
     sets = answered.groupBy("chunk").applyInPandas(lambda group: _document_sets(group, min_percent), _SETS)
     sets.write.parquet(f"{path}/sets")
     sets = spark.read.schema(_SETS).parquet(f"{path}/sets")

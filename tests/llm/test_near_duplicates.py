@@ -1,6 +1,7 @@
 """Near-duplicate operators against comparisons of all pairs. All rows are made up for the tests."""
 
 import random
+import tracemalloc
 
 import numpy as np
 import pandas as pd
@@ -55,7 +56,7 @@ def test_texts_that_share_an_id_keep_their_links(spark):
 
 def test_chunks_of_many_partitions_do_not_meet_in_one_bucket(spark, monkeypatch):
     docs = [(i, b"0" * 16, shingle_join.shingle_hashes(f"a b c d e f {i}", 3)) for i in range(5)]
-    packed = pd.concat([shingle_join._pack(docs, part << 32, bits=3) for part in range(40)])
+    packed = pd.concat([shingle_join._pack(docs, part << 32, bits=3).to_pandas() for part in range(40)])
     assert packed.groupby("bucket")["docs"].count().max() == 1
     monkeypatch.setattr(shingle_join, "BUCKET_SHINGLES", 50)  # several buckets for few texts
     rows = [(i, " ".join(f"w{i % 30}x{k}" for k in range(20))) for i in range(90)]
@@ -63,6 +64,19 @@ def test_chunks_of_many_partitions_do_not_meet_in_one_bucket(spark, monkeypatch)
     assert {r.doc_id: r.component_id for r in got} == {i: i % 30 for i in range(90)}
 
 
+def test_packing_a_chunk_takes_little_memory_and_few_rows():
+    rng = np.random.default_rng(6)
+    docs = [(i, b"0" * 16, np.unique(rng.integers(0, 1 << 63, 700).astype(np.uint64))) for i in range(shingle_join.CHUNK_SHINGLES // 700)]
+    for bits in (0, 6, 12):
+        tracemalloc.start()
+        packed = shingle_join._pack(docs, 0, bits)
+        peak = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        assert peak < 40e6 and packed.num_rows <= 2**bits + 1
+    few = [(i, b"0" * 16, shingle_join.shingle_hashes(f"a b c d e f {i}", 3)) for i in range(5)]
+    assert shingle_join._pack(few, 0, 18).num_rows <= len(np.unique(np.concatenate([s for *_, s in few]))) + 1
+
+
 def test_vector_links_equal_all_pairs(spark, monkeypatch):
     monkeypatch.setattr(near_vectors, "BLOCK_ROWS", 40)  # cuts buckets into blocks
     rng = np.random.default_rng(4)
