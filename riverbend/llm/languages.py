@@ -77,6 +77,8 @@ def word_features(word: str) -> tuple[str, list[str]]:
     and a letter says more there: they give their letters and pairs of letters.
     """
     letters = _NO_LETTERS.sub("", word).lower()
+    if letters and not letters.isalpha():  # superscripts, fractions and the like, or vowel signs that belong to letters
+        letters = letters if any(map(str.isalpha, letters)) else ""
     if not letters:
         return "", []
     script = _SCRIPTS[int(np.searchsorted(_STARTS, ord(letters[0]), "right")) - 1] if letters[0] > "ɏ" else "latin"
