@@ -292,8 +292,8 @@ def silence_alerts(spark: SparkSession, tables_dir: str, replay_files: int | Non
     so no line is dropped and the result does not depend on the order of arrival.
     """
     lines = table_stream(spark, tables_dir, "text_lines", replay_files).where(F.col("event_ts").isNotNull())
-    # A line exactly at the timer still prevents the alert; times are whole microseconds.
-    stretch = F.session_window("event_ts", f"{timeout_minutes} minutes 1 microsecond")
+    # Sessions that only touch are merged, so a line exactly at the timer still prevents the alert.
+    stretch = F.session_window("event_ts", f"{timeout_minutes} minutes")
     active = lines.groupBy("source", stretch.alias("w")).agg(F.max("event_ts").alias("last_seen")).select("source", "last_seen")
     root, writer = _checkpointed(active, "silence-alerts")
 
@@ -355,7 +355,7 @@ def on_time_hourly_lines(spark: SparkSession, tables_dir: str, replay_files: int
 def late_hourly_lines(spark: SparkSession, tables_dir: str, replay_files: int | None = None) -> DataFrame:
     """How many lines the ten-minute watermark drops, per source and hour."""
     counts = _hourly_lines_by_lateness(spark, tables_dir, replay_files)
-    return counts.where("late_lines > 0").select("source", "window_start", "late_lines")
+    return counts.where("late_lines > 0").select("source", "window_start", F.col("late_lines").alias("dropped"))
 
 
 def watermarked_hourly_lines(spark: SparkSession, tables_dir: str, replay_files: int | None = None,
@@ -417,7 +417,7 @@ WITH o AS (
          max(event_ts) OVER (ORDER BY ingest_ts, line_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS seen
   FROM text_lines WHERE event_ts IS NOT NULL
 )
-SELECT source, date_trunc('hour', event_ts) AS window_start, count(*) AS late_lines
+SELECT source, date_trunc('hour', event_ts) AS window_start, count(*) AS dropped
 FROM o WHERE date_trunc('hour', event_ts) + INTERVAL 1 HOUR <= seen - INTERVAL 10 MINUTE
 GROUP BY 1, 2
 """
