@@ -48,9 +48,6 @@ DRAW_MULTIPLIER = 48271
 # Largest number of draws joined to the training rows through a broadcast.
 BROADCAST_DRAWS = 2_000_000
 
-# Draws of one round handled by one task.
-DRAWS_PER_TASK = 20_000
-
 # Rounds between lineage cuts of the dual table.
 CHECKPOINT_EVERY = 10
 
@@ -281,10 +278,8 @@ class LinearSvm(Estimator):
         drawn = blocked.join(side, ["block_id", "idx"]).select("round", "block_id", "step", "id", "y", "x")
         # Hash-partitioned by block before the lineage cut: the checkpoint keeps that
         # partitioning, so grouping a round by block needs no further shuffle.
-        # A round's work is K*H coordinate steps; size partitions by that, not by K alone,
-        # so small rounds run as one task while large ones spread out.
-        per_round = k * int(s["local_iterations"])
-        parts = max(1, min(k, -(-per_round // DRAWS_PER_TASK)))
+        # Blocks are spread over as many tasks as can run at once.
+        parts = min(k, parallelism(spark))
         # Kept in memory as well: every round reads it again.
         return drawn.repartition(parts, "block_id").checkpoint(eager=True).persist(), k
 

@@ -64,3 +64,19 @@ def resolve_upserts(
         F.max_by(F.struct(F.col("is_add").alias("_add"), F.col(value).alias("_val")), ordering).alias("_last")
     )
     return last.where(F.col("_last._add")).select(F.col(key), F.col("_last._val").alias(value))
+
+
+def lost_messages(messages: DataFrame, key: str = "word", value: str = "cnt") -> DataFrame:
+    """Messages of a running count's changelog (``is_add, seq, key, value``) whose partner alone was received.
+
+    A count that goes from k to k + 1 sends a withdrawal of k and an addition of k + 1 with one
+    ``seq``, so a change is identified by ``seq``, key and k, and half a change names the missing
+    half. A first count has no withdrawal. Repeated messages and null keys need no special care.
+    """
+    change = F.when(F.col("is_add"), F.col(value) - 1).otherwise(F.col(value))
+    halves = messages.groupBy("seq", key, change.alias("_before")).agg(
+        F.bool_or("is_add").alias("_added"), F.bool_or(~F.col("is_add")).alias("_withdrawn")
+    )
+    half = halves.where((F.col("_added") != F.col("_withdrawn")) & (F.col("_withdrawn") | (F.col("_before") >= 1)))
+    found = F.when(F.col("_withdrawn"), F.col("_before") + 1).otherwise(F.col("_before"))
+    return half.select("seq", F.col("_withdrawn").alias("is_add"), key, found.alias(value))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from riverbend.functions.text import normalize_piece, raw_pieces
+from riverbend.operators.ordering import smallest_per_key
 
 
 def explode_tokens(df: DataFrame, text: str, keep: list[str]) -> DataFrame:
@@ -48,6 +49,21 @@ def top_words(counts: DataFrame, k: int = 10) -> DataFrame:
     return ranked.select(F.col("rank").cast("int"), "word", "cnt")
 
 
+def keywords(counts: DataFrame, group: str, k: int = 10) -> DataFrame:
+    """The ``k`` words that set each group apart: ``group, rank, word, cnt, score``.
+
+    ``counts`` holds ``group, word, cnt``. A word scores ``cnt * ln(groups / groups with the word)``,
+    so words of every group say nothing and are left out. Scores equal to nine digits after the
+    point are ties, which go to the smaller word.
+    """
+    spread = counts.groupBy("word").agg(F.count(F.lit(1)).alias("_df"))
+    total = counts.agg(F.count_distinct(group).alias("_groups"))  # one row
+    scored = counts.join(spread, "word").crossJoin(F.broadcast(total)).where("_df < _groups")
+    scored = scored.withColumn("score", F.col("cnt") * F.log(F.col("_groups") / F.col("_df")))
+    ranked = smallest_per_key(scored.withColumn("_low", -F.round("score", 9)), [group], "_low", "word", k)
+    return ranked.select(group, "rank", "word", "cnt", "score")
+
+
 def format_counts(counts: DataFrame) -> DataFrame:
     """Word counts rendered as ``word,cnt`` and ``(word,cnt)`` text."""
     cnt_text = F.col("cnt").cast("string")

@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riverbend.functions.text import token_count
-from riverbend.operators.changelog import emit_changelog, fold_changelog
+from riverbend.operators.changelog import emit_changelog, fold_changelog, lost_messages
 from riverbend.operators.ordering import global_offsets
 from riverbend.operators.tokens import explode_tokens
 from riverbend.plans.duckdb_text import pieces_of, word_of
-from riverbend.session import read_table
+from riverbend.session import job_dir, read_table
+
+
+LOG = logging.getLogger(__name__)
 
 
 def fold_received(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -28,6 +33,33 @@ SELECT word, cnt FROM net, range(net) AS r(i) WHERE net > 0
 """
 
 
+def repaired_changelog(spark: SparkSession, tables_dir: str, table: str | None = None) -> DataFrame:
+    """The messages that never reached the sink, found through their partners.
+
+    The word counts of the completed changelog are written to the new folder ``table`` (by default
+    one below the shared checkpoint folder).
+    """
+    messages, columns = read_table(spark, tables_dir, "retract_messages"), ["seq", "is_add", "word", "cnt"]
+    path = job_dir(spark, "changelog-repair")
+    # Written once: the lost messages are both the result and a part of the table.
+    lost_messages(messages).select(columns).write.parquet(f"{path}/lost")
+    lost = spark.read.schema("seq long, is_add boolean, word string, cnt long").parquet(f"{path}/lost")
+    complete = messages.dropDuplicates(["msg_id"]).select(columns).union(lost)
+    fold_changelog(complete, ["word", "cnt"]).write.parquet(table or f"{path}/table")
+    LOG.info("the word counts of the completed changelog are in %s", table or f"{path}/table")
+    return lost
+
+
+LOST_MESSAGES_SQL = """
+WITH m AS (SELECT DISTINCT seq, is_add, word, cnt FROM retract_messages)
+SELECT a.seq, NOT a.is_add AS is_add, a.word, CASE WHEN a.is_add THEN a.cnt - 1 ELSE a.cnt + 1 END AS cnt
+FROM m AS a LEFT JOIN m AS b
+  ON b.seq = a.seq AND b.is_add <> a.is_add AND b.word IS NOT DISTINCT FROM a.word
+ AND b.cnt = CASE WHEN a.is_add THEN a.cnt - 1 ELSE a.cnt + 1 END
+WHERE b.seq IS NULL AND NOT (a.is_add AND a.cnt <= 1)
+"""
+
+
 def arrival_tokens(lines: DataFrame) -> DataFrame:
     """Tokens of the lines numbered ``seq`` = 1, 2, ... in arrival order.
 

@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riverbend.functions.text import NORMALIZE_SQL, PIECES_SQL, normalize_piece, raw_pieces, tokens
-from riverbend.operators.tokens import count_words, explode_tokens, format_counts, top_words, word_counts
+from riverbend.operators.tokens import count_words, explode_tokens, format_counts, keywords, top_words, word_counts
 from riverbend.plans.duckdb_text import TEXT_LINE_TOKENS, WORD_FILE_RECORDS, WORD_FILE_TOKENS, pieces_of, word_of
-from riverbend.session import read_table, temp_view
+from riverbend.session import job_dir, read_table, temp_view
 from riverbend.sources.quarantine import store_quarantine
 from riverbend.sources.word_files import (
     TYPED_RECORD_FORMAT,
@@ -193,6 +193,25 @@ def source_word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 SOURCE_WORD_COUNTS_SQL = f"SELECT source, word, count(*) AS cnt FROM ({TEXT_LINE_TOKENS}) GROUP BY source, word"
 
 
+def source_keywords(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten words that best tell each source apart from the others."""
+    path = job_dir(spark, "source-keywords")
+    # Read three times by the scores, so the lines are tokenized once and the counts stored.
+    source_word_counts(spark, tables_dir).write.parquet(path)
+    return keywords(spark.read.schema("source string, word string, cnt long").parquet(path), "source")
+
+
+SOURCE_KEYWORDS_SQL = f"""
+WITH c AS ({SOURCE_WORD_COUNTS_SQL}),
+     d AS (SELECT word, count(*) AS df FROM c GROUP BY word),
+     s AS (SELECT source, word, cnt, cnt * ln((SELECT count(DISTINCT source) FROM c) / df) AS score
+           FROM c JOIN d USING (word) WHERE df < (SELECT count(DISTINCT source) FROM c))
+SELECT source, CAST(rank AS INTEGER) AS rank, word, cnt, score
+FROM (SELECT *, row_number() OVER (PARTITION BY source ORDER BY round(score, 9) DESC, word) AS rank FROM s)
+WHERE rank <= 10
+"""
+
+
 def formatted_word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Word counts with their comma-separated and tuple renderings."""
     return format_counts(line_word_counts(spark, tables_dir))
