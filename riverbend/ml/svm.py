@@ -362,7 +362,8 @@ class LinearSvm(Estimator):
         out = drawn.rdd.barrier().mapPartitions(_barrier_rounds(np.zeros(d), lam_n, scale, rounds))
         frame = spark.createDataFrame(out, "kind string, id bigint, alpha double, w array<double>")
         frame = frame.checkpoint(eager=True)
-        w = np.asarray(frame.where(F.col("kind") == "w").first()["w"], dtype=float)
+        # Not first(): a barrier stage cannot run for some of its partitions only.
+        w = np.asarray(frame.where(F.col("kind") == "w").collect()[0]["w"], dtype=float)
         duals = frame.where(F.col("kind") == "a").select("id", "alpha")
         return w, duals
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from riverbend.functions.vectors import binary_label, dot, scale_add, squared_norm
 from riverbend.ml.svm import LinearSvm, LinearSvmModel, objective
+from riverbend.ml.svm_selection import select_regularization
 from riverbend.operators import vectors as vops
 from riverbend.session import read_table
 
@@ -244,3 +245,10 @@ def fitted_weights(spark: SparkSession, tables_dir: str, seed: int = 42) -> Data
     valid, _ = valid_rows(spark, tables_dir)
     model = LinearSvm(seed=seed).fit(_svm_input(valid))
     return spark.createDataFrame([(model.n, model.weights)], "n bigint, weights array<double>")
+
+
+def svm_regularization_choice(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Errors of the SVM per regularization, by five-fold cross-validation and on the test vectors."""
+    valid, d = valid_rows(spark, tables_dir)
+    rows = valid.select(F.col("vec_id").alias("id"), "split", binary_label("label").alias("y"), "features")
+    return select_regularization(rows, d, [1.0, 0.1, 0.01, 0.001])

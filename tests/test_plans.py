@@ -53,3 +53,11 @@ def test_global_offsets_shuffle_the_rows_once(spark, weight):
     assert placed._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
     before = {r.id: r.offset for r in placed.collect()}
     assert before == {i: sum(j % 7 for j in range(i)) if weight else i for i in range(1000)}
+
+
+def test_svm_blocks_are_spread_over_all_task_slots(spark):
+    rows = spark.createDataFrame([(i, 1.0 if i % 2 else -1.0, [float(i % 7), 1.0]) for i in range(100)], "id long, y double, features array<double>")
+    svm = LinearSvm(blocks=16, iterations=2, local_iterations=3, seed=1)
+    drawn, _ = svm._drawn_rows(svm._prepare(rows, svm.settings)[0], 100, svm.settings)
+    used = drawn.where("round = 0").select(F.spark_partition_id()).distinct().count()
+    assert drawn.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism and used > 1
