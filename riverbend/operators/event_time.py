@@ -10,6 +10,8 @@ higher, found by an equi-join on the rank, whose values are unique and spread ev
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -98,42 +100,63 @@ def silence_alerts(df: DataFrame, key: str, ts: str, id_col: str, timeout_minute
     return alerts.select(key, F.col(ts).alias("last_seen"), timer.alias("alert_at"))
 
 
-def three_row_pattern(df: DataFrame, key: str, ts: str, id_col: str, measure: str,
-                      first, middle, last, within_minutes: float) -> DataFrame:
-    """Runs of three consecutive rows of a key where ``first``, ``middle`` and ``last`` hold.
+@dataclass(frozen=True)
+class Step:
+    """One step of a pattern: an SQL condition on a row, taken by one row or by a run of them."""
 
-    The predicates take a column of ``measure`` values. Matches may overlap. Starting from
-    the (usually few) rows that satisfy ``middle``, the neighbours come from rank joins.
-    """
-    timed = df.where(F.col(ts).isNotNull()).select(key, ts, id_col, measure)
-    ranked = rank_in_key(timed, key, [ts, id_col])
-    cols = [ts, id_col, measure]
-    mids = ranked.where(middle(F.col(measure)))
-    with_a = with_neighbor_from(mids, ranked, key, cols, -1, "a_")
-    with_c = with_neighbor_from(with_a, ranked, key, cols, 1, "c_")
-    matched = with_c.where(
-        first(F.col("a_" + measure))
-        & last(F.col("c_" + measure))
-        & (F.col("c_" + ts) <= F.col("a_" + ts) + interval(within_minutes))
-    )
-    return matched.select(
-        key,
-        F.col("a_" + id_col).alias("a_" + id_col),
-        F.col(id_col).alias("b_" + id_col),
-        F.col("c_" + id_col).alias("c_" + id_col),
-        F.col("a_" + ts).alias("start_ts"),
-        F.col("c_" + ts).alias("end_ts"),
-    )
+    condition: str
+    repeat: bool = False
 
 
-def with_neighbor_from(rows: DataFrame, ranked: DataFrame, key: str, cols: list[str], offset: int,
-                       prefix: str, rank: str = "rank") -> DataFrame:
-    """Like :func:`with_neighbor`, taking the neighbours of ``rows`` from the full ``ranked`` table."""
-    other = ranked.select(
-        (F.col(rank) - offset).alias("_nr"), F.col(key).alias("_nkey"), *[F.col(c).alias(prefix + c) for c in cols]
-    )
-    joined = rows.join(other, (rows[rank] == other["_nr"]) & other["_nkey"].eqNullSafe(rows[key]), "inner")
-    return joined.drop("_nr", "_nkey")
+def _run_starts(ranked: DataFrame, key: str, holds: str, out: str) -> DataFrame:
+    """Add ``out``: the rank at which the run of rows of this key that satisfy ``holds``, up to this row, begins."""
+    before = with_neighbor(ranked, key, ["rank"], -1, "_before_")
+    # A run begins after the last row that fails, or at the key's first row.
+    stop = F.when(~F.col(holds), F.col("rank")).when(F.col("_before_rank").isNull(), F.col("rank") - 1)
+    marked = global_running_max(before.withColumn("_stop", stop), ["rank"], "_stop", out="_stop_before")
+    return marked.withColumn(out, F.greatest("_stop", "_stop_before") + 1).drop("_stop", "_stop_before", "_before_rank")
+
+
+def match_steps(df: DataFrame, key: str, ts: str, id_col: str, steps: list[Step], within_minutes: float,
+                order: list[str] | None = None) -> DataFrame:
+    """Runs of consecutive rows of a key that take ``steps`` in turn, the last at most ``within_minutes`` after the first.
+
+    Rows are ordered by ``order`` (by default time, then id); those without a time are left out.
+    A match is found from its last row backwards: a repeated step takes all rows up to there that
+    satisfy it. Matches may overlap otherwise. Returns ``key, start_ts, end_ts`` and, for step i,
+    the ids of its first and last row (``first_i, last_i``) and its number of rows (``rows_i``).
+
+    Every step back is an equi-join on the global rank, so a key with most of the rows is spread
+    like any other.
+    """
+    order = order or [ts, id_col]
+    flags = [F.coalesce(F.expr(s.condition), F.lit(False)).alias(f"_is_{i}") for i, s in enumerate(steps)]
+    timed = df.where(F.col(ts).isNotNull())
+    kept = list(dict.fromkeys([key, ts, id_col, *order]))
+    ranked = rank_in_key(timed.select(*kept, *flags), key, order)
+    for i, step in enumerate(steps):
+        ranked = _run_starts(ranked, key, f"_is_{i}", f"_from_{i}") if step.repeat else ranked.withColumn(f"_from_{i}", F.col("rank"))
+    same_key = F.col(key).eqNullSafe(F.col("_key"))
+    found = None
+    for i in reversed(range(len(steps))):
+        ends = ranked.where(f"_is_{i}").select(
+            F.col(key).alias("_key"), F.col("rank").alias("_to"), F.col(f"_from_{i}").alias("_from"),
+            F.col(id_col).alias(f"last_{i}"), F.col(ts).alias("_ts"),
+        )
+        if found is None:
+            found = ends.withColumn(key, F.col("_key")).withColumn("end_ts", F.col("_ts"))
+        else:
+            found = found.join(ends, (F.col("_next") == F.col("_to")) & same_key)
+        found = found.drop("_key", "_next")
+        if steps[i].repeat:
+            firsts = ranked.select(F.col("rank").alias("_from"), F.col(id_col).alias(f"first_{i}"), F.col(ts).alias("_first_ts"))
+            found = found.join(firsts, "_from").withColumn("_ts", F.col("_first_ts")).drop("_first_ts")
+        else:
+            found = found.withColumn(f"first_{i}", F.col(f"last_{i}"))
+        found = found.withColumn(f"rows_{i}", F.col("_to") - F.col("_from") + 1).withColumn("_next", F.col("_from") - 1)
+        found = found.withColumn("start_ts", F.col("_ts")).drop("_to", "_from", "_ts")
+    columns = [f"{name}_{i}" for i in range(len(steps)) for name in ("first", "last", "rows")]
+    return found.where(F.col("end_ts") <= F.col("start_ts") + interval(within_minutes)).select(key, "start_ts", "end_ts", *columns)
 
 
 def accepted_on_time(df: DataFrame, arrival: list[str], ts: str, delay_minutes: float, size: str = HOUR,

@@ -86,10 +86,10 @@ WHERE (nxt IS NOT NULL AND nxt > event_ts + INTERVAL 30 MINUTE)
 def long_empty_long(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per source, three consecutive lines: 10+ tokens, none, 10+ tokens, within six hours."""
     lines = _lines(spark, tables_dir).withColumn("n_tokens", token_count("words"))
-    return et.three_row_pattern(
-        lines, "source", "event_ts", "line_id", "n_tokens",
-        first=lambda n: n >= 10, middle=lambda n: n == 0, last=lambda n: n >= 10, within_minutes=360,
-    )
+    steps = [et.Step("n_tokens >= 10"), et.Step("n_tokens = 0"), et.Step("n_tokens >= 10")]
+    found = et.match_steps(lines, "source", "event_ts", "line_id", steps, within_minutes=360)
+    ids = [F.col(f"last_{i}").alias(f"{name}_line_id") for i, name in enumerate("abc")]
+    return found.select("source", *ids, "start_ts", "end_ts")
 
 
 LONG_EMPTY_LONG_SQL = f"""
@@ -137,3 +137,27 @@ HOURLY_WORD_COUNTS_SQL = f"""
 SELECT date_trunc('hour', event_ts) AS window_start, word, count(*) AS cnt
 FROM ({TEXT_LINE_TOKENS}) WHERE event_ts IS NOT NULL GROUP BY 1, 2
 """
+
+
+def purchase_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A user's view, the clicks after it and the purchase they end in, within a day."""
+    events = read_table(spark, tables_dir, "events").distinct()
+    # Wall-clock timestamps without zone, read as UTC whatever the session zone is.
+    events = events.withColumn("ts", F.from_utc_timestamp(F.col("ts").cast("timestamp"), F.current_timezone()))
+    taking_part = events.where("event_type IN ('view', 'click', 'purchase') AND user_id IS NOT NULL")
+    steps = [et.Step("event_type = 'view'"), et.Step("event_type = 'click'", repeat=True), et.Step("event_type = 'purchase'")]
+    found = et.match_steps(taking_part, "user_id", "ts", "event_id", steps, within_minutes=24 * 60, order=["ts", "event_id", "event_type"])
+    return found.select("user_id", F.col("first_0").alias("view_id"), F.col("last_2").alias("purchase_id"), F.col("rows_1").alias("clicks"), "start_ts", "end_ts")
+
+
+PURCHASE_PATHS_SQL = """
+WITH e AS (SELECT DISTINCT * FROM events WHERE event_type IN ('view', 'click', 'purchase') AND user_id IS NOT NULL AND ts IS NOT NULL),
+     o AS (SELECT *, row_number() OVER w AS r,
+                  count(*) FILTER (event_type <> 'click') OVER (w ROWS UNBOUNDED PRECEDING) AS stop
+           FROM e WINDOW w AS (PARTITION BY user_id ORDER BY ts, event_id, event_type)),
+     s AS (SELECT * FROM o WHERE event_type <> 'click')
+SELECT p.user_id, v.event_id AS view_id, p.event_id AS purchase_id, p.r - v.r - 1 AS clicks,
+       CAST(v.ts AS TIMESTAMPTZ) AS start_ts, CAST(p.ts AS TIMESTAMPTZ) AS end_ts
+FROM s AS p JOIN s AS v ON v.user_id = p.user_id AND v.stop = p.stop - 1
+WHERE p.event_type = 'purchase' AND v.event_type = 'view' AND p.r > v.r + 1 AND p.ts <= v.ts + INTERVAL 24 HOUR
+"""

@@ -8,8 +8,8 @@ the field delimiter has more fields than the one-field ``words`` schema: it is m
 goes to quarantine together with its file and record number.
 
 Everything is column expressions over the body (``split`` then ``posexplode``), so a file
-is parsed inside one task with no shuffle, and whole-file text read by
-``spark.read.text(path, wholetext=True)`` -- batch or stream -- goes through the same code.
+is parsed inside one task with no shuffle. Files on disk may be larger than a task should read;
+:func:`read_delimited_files` splits them and numbers their records across tasks.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.window import Window
 
 # Record kinds, in the order they are decided: header, comment, empty, malformed, kept.
 HEADER, COMMENT, EMPTY, MALFORMED, KEPT = "header", "comment", "empty", "malformed", "kept"
@@ -99,17 +100,39 @@ def read_records(
     return records, quarantine
 
 
+def numbered_records(spark: SparkSession, path: str, record_delim: str = "$") -> DataFrame:
+    """``path, rec_no, record`` of the text files at ``path``, where several tasks may share a file.
+
+    Each task numbers the records of its stretch of a file; the number of records in the stretches
+    before it, one row per stretch, is added. A delimiter at the end of a file ends its last record.
+    """
+    rows = spark.read.text(path, lineSep=record_delim).select(
+        F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_at"), F.col("value").alias("record"),
+    )
+    blocks = rows.groupBy("path", "_block").agg(F.min("_at").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy("path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    shift = F.coalesce(F.sum("_n").over(earlier), F.lit(0)) - F.col("_first") + 1
+    placed = rows.join(blocks.select("path", "_block", shift.alias("_shift")), ["path", "_block"])
+    return placed.select("path", (F.col("_at") + F.col("_shift")).cast("int").alias("rec_no"), "record")
+
+
 def read_delimited_files(
     spark: SparkSession, path: str, fmt: DelimitedFormat = WORD_FILE_FORMAT, stream: bool = False
 ) -> tuple[DataFrame, DataFrame]:
     """Read delimited text files from ``path`` (batch, or as a stream of new files).
 
-    Each file is read whole (``wholetext``) and keyed by its path, then parsed like a body.
+    Returns kept and malformed records, keyed by file path, as :func:`read_records` does. A batch
+    splits large files between tasks; a stream takes each new file whole.
     """
-    reader = spark.readStream if stream else spark.read
-    files = reader.format("text").option("wholetext", True).load(path)
-    files = files.select(F.input_file_name().alias("path"), F.col("value").alias("body"))
-    return read_records(files, fmt, file_key="path", body="body")
+    if stream:
+        files = spark.readStream.format("text").option("wholetext", True).load(path)
+        files = files.select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("body"))
+        return read_records(files, fmt, file_key="path", body="body")
+    records = numbered_records(spark, path, fmt.record_delim)
+    classified = records.withColumn("kind", fmt.kind(F.col("rec_no"), F.col("record")))
+    kept = classified.where(F.col("kind") == KEPT).select("path", "rec_no", F.col("record").alias("words"))
+    return kept, classified.where(F.col("kind") == MALFORMED).select("path", "rec_no", "record")
 
 
 def validate_files(files: DataFrame, fmt: DelimitedFormat = WORD_FILE_FORMAT) -> DataFrame:

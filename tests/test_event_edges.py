@@ -52,8 +52,7 @@ def test_patterns_may_overlap(spark):
                         (5, "s", 4, 4, long), (6, "s", 500, 500, ""), (7, "s", 501, 501, long)])
     lines = df.withColumn("n_tokens", F.coalesce(F.size(F.split("words", " ")), F.lit(0)))
     lines = lines.withColumn("n_tokens", F.when(F.col("words") == "", 0).otherwise(F.col("n_tokens")))
-    got = et.three_row_pattern(lines, "source", "event_ts", "line_id", "n_tokens",
-                               first=lambda n: n >= 10, middle=lambda n: n == 0, last=lambda n: n >= 10,
-                               within_minutes=360)
+    steps = [et.Step("n_tokens >= 10"), et.Step("n_tokens = 0"), et.Step("n_tokens >= 10")]
+    got = et.match_steps(lines, "source", "event_ts", "line_id", steps, within_minutes=360)
     # (1, 2, 3) and (3, 4, 5) overlap; (5, 6, 7) spans more than six hours.
-    assert sorted((r.a_line_id, r.b_line_id, r.c_line_id) for r in got.collect()) == [(1, 2, 3), (3, 4, 5)]
+    assert sorted((r.last_0, r.last_1, r.last_2) for r in got.collect()) == [(1, 2, 3), (3, 4, 5)]
