@@ -31,7 +31,9 @@ LOG = logging.getLogger(__name__)
 COMPACT_EVERY = 10
 
 ARRIVAL = {"text_lines": ["ingest_ts", "line_id"], "number_lists": ["list_id", "pos", "num_id"],
-           "retract_messages": ["batch_id", "seq", "msg_id"], "events": ["event_id"]}
+           "retract_messages": ["batch_id", "seq", "msg_id"],
+           # Events carry no time of arrival; in order of event time, none is late.
+           "events": ["ts", "event_id"]}
 
 
 def table_stream(spark: SparkSession, tables_dir: str, name: str, replay_files: int | None = None) -> DataFrame:
@@ -192,11 +194,13 @@ def _run_word_count_stream(spark: SparkSession, tables_dir: str, replay_files: i
     * ``changes`` (only ``with_changes``): the changelog a retract sink receives -- for each
       token a withdrawal of the old count (unless it is the word's first) and an addition of
       the new one;
-    * ``state``: the count of every word after the batch, and ``tokens``: tokens so far.
+    * ``state``: the counts of the words that the batch changed, and ``tokens``: tokens so far;
+    * every :data:`COMPACT_EVERY` batches, ``snapshots``: the count of every word.
 
-    The state is read back from the previous batch, so a retried batch recomputes the same
-    output. Within a batch the occurrence numbers come from a chunked running count, which
-    keeps hot words from landing in one task.
+    The counts before a batch are those of the last snapshot before it and of the changes since,
+    so a batch costs what it changes and a retried one recomputes the same output. Within a batch
+    the occurrence numbers come from a chunked running count, which keeps hot words from landing
+    in one task.
     """
     from riverbend.operators.ordering import DEFAULT_CHUNK_ROWS, keyed_running_total
     from riverbend.plans.changelog_jobs import arrival_tokens
@@ -211,8 +215,19 @@ def _run_word_count_stream(spark: SparkSession, tables_dir: str, replay_files: i
         stored = spark.read.parquet(f"{root}/tokens").where(F.col("batch_id") < batch_id)
         last = stored.agg(F.max("batch_id")).first()[0]
         total = stored.where(F.col("batch_id") == last).first()["total"]
-        counts = spark.read.parquet(f"{root}/state").where(F.col("batch_id") == last).drop("batch_id")
-        return counts, int(total)
+        return counts_after(batch_id - 1, batch_id // COMPACT_EVERY * COMPACT_EVERY - 1), int(total)
+
+    def counts_after(batch_id: int, snapshot: int) -> DataFrame:
+        """Counts of all words after a batch, from the ``snapshot`` before it (below 0: none) and the changes since.
+
+        Counts only grow, so a word's largest count is its latest.
+        """
+        stored = spark.read.schema(state_schema).parquet(f"{root}/state").where(F.col("batch_id").between(snapshot + 1, batch_id))
+        if snapshot >= 0:
+            stored = stored.unionByName(spark.read.schema(state_schema).parquet(f"{root}/snapshots").where(F.col("batch_id") == snapshot))
+        return stored.groupBy("word").agg(F.max("cnt").alias("cnt"))
+
+    state_schema = "word string, cnt long, batch_id long"
 
     def per_batch(df: DataFrame, batch_id: int) -> None:
         counts_before, tokens_before = previous_state(batch_id)
@@ -237,9 +252,9 @@ def _run_word_count_stream(spark: SparkSession, tables_dir: str, replay_files: i
                 F.col("m.is_add").alias("is_add"), "seq", "word", F.col("m.c").alias("cnt")
             )
             write_batch(changes, f"{root}/changes", batch_id)
-        batch_counts = rolling.groupBy("word").agg(F.count(F.lit(1)).alias("cnt"))
-        merged = batch_counts if counts_before is None else counts_before.unionByName(batch_counts)
-        write_batch(merged.groupBy("word").agg(F.sum("cnt").alias("cnt")), f"{root}/state", batch_id)
+        write_batch(rolling.groupBy("word").agg(F.max("cnt").alias("cnt")), f"{root}/state", batch_id)
+        if batch_id % COMPACT_EVERY == COMPACT_EVERY - 1:
+            write_batch(counts_after(batch_id, batch_id - COMPACT_EVERY), f"{root}/snapshots", batch_id)
         total = tokens_before + rolling.count()
         write_batch(spark.createDataFrame([(total,)], "total long"), f"{root}/tokens", batch_id)
 
