@@ -57,12 +57,11 @@ def _in_parts(said: DataFrame, size: int) -> DataFrame:
     """
     long = said.groupBy(F.col("conv_id").alias("_conv")).agg(F.count("*").alias("_rows")).where(F.col("_rows") > size)
     same = F.col("conv_id").eqNullSafe(F.col("_conv"))
-    # At most one row in ``size`` rows of the input: small enough to broadcast.
-    sized = said.join(F.broadcast(long), same, "left").drop("_conv")
+    sized = said.join(long, same, "left").drop("_conv")
     short = sized.where("_rows IS NULL").select(*said.columns, F.lit(0).cast("long").alias("part"), F.lit(0).cast("long").alias("place"))
     placed = global_offsets(sized.where("_rows IS NOT NULL"), ["conv_id", "turn", "role", "text"], out="_at")
     starts = placed.groupBy(F.col("conv_id").alias("_conv")).agg(F.min("_at").alias("_start"))
-    placed = placed.join(F.broadcast(starts), same).withColumn("place", F.col("_at") - F.col("_start"))
+    placed = placed.join(starts, same).withColumn("place", F.col("_at") - F.col("_start"))
     placed = placed.withColumn("part", F.floor(F.col("place") / size))
     system = placed.where("role = 'system' AND conv_id IS NOT NULL").groupBy("conv_id", "role", "text", "_rows")
     first = system.agg(F.min("place").alias("place"), F.min("turn").alias("turn"), F.min("part").alias("_part"))

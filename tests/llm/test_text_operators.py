@@ -82,6 +82,8 @@ def test_languages_of_held_out_and_odd_texts(spark):
     assert right > 0.97 * total
     odd = languages.label_languages(spark.createDataFrame([(1, None), (2, ""), (3, "12 !?")], "doc_id long, text string"), model)
     assert {(r.lang_pred, r.score) for r in odd.collect()} == {("und", 0.0)}
+    numbers = spark.createDataFrame([(1, "² ½"), (2, "① 12")], "doc_id long, text string")
+    assert {r.lang_pred for r in languages.label_languages(numbers, model).collect()} == {"und"}
     assert languages.train(docs.limit(0)).languages == []
 
 
