@@ -14,9 +14,11 @@ to compare with the watermark, so none is ever dropped; separate rows move the c
 from __future__ import annotations
 
 import logging
+import sys
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
@@ -29,6 +31,9 @@ from riverbend.streaming.sinks import write_batch
 
 LOG = logging.getLogger(__name__)
 
+# The state's code travels by value, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 _SLOTS = "key string, slot long, first long, last long, clock timestamp"
 _CHANGES = "is_add boolean, key string, last long"
 _PROVIDER = "spark.sql.streaming.stateStore.providerClass"
