@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riverbend.operators.event_time import rank_in_key, with_neighbor
 from riverbend.operators.ordering import DEFAULT_CHUNK_ROWS, keyed_running_total, repeat_rows
 
 
@@ -80,3 +81,25 @@ def lost_messages(messages: DataFrame, key: str = "word", value: str = "cnt") ->
     half = halves.where((F.col("_added") != F.col("_withdrawn")) & (F.col("_withdrawn") | (F.col("_before") >= 1)))
     found = F.when(F.col("_withdrawn"), F.col("_before") + 1).otherwise(F.col("_before"))
     return half.select("seq", F.col("_withdrawn").alias("is_add"), key, found.alias(value))
+
+
+def value_history(messages: DataFrame, key: str = "word", value: str = "cnt") -> DataFrame:
+    """Every value a key ever had: ``key, value, valid_from, valid_to``, the end exclusive and null for the latest.
+
+    Within one ``seq`` additions come after withdrawals, then ``msg_id`` decides, so repeated
+    messages change nothing. A withdrawal ends a value; the key then has none until its next
+    addition. The next change of a key is found by its global rank, so a key with most of the
+    changes is spread over tasks like any other.
+    """
+    last = F.max_by(F.struct("is_add", F.col(value).alias("_value")), F.struct("is_add", "msg_id")).alias("_last")
+    changes = messages.groupBy(key, "seq").agg(last)
+    placed = with_neighbor(rank_in_key(changes, key, ["seq"]), key, ["seq"], 1, "next_")
+    return placed.where("_last.is_add").select(
+        key, F.col("_last._value").alias(value), F.col("seq").alias("valid_from"), F.col("next_seq").alias("valid_to")
+    )
+
+
+def values_as_of(history: DataFrame, seq: int) -> DataFrame:
+    """The rows of :func:`value_history` that held at position ``seq``, without their validity."""
+    held = (F.col("valid_from") <= seq) & (F.col("valid_to").isNull() | (F.col("valid_to") > seq))
+    return history.where(held).drop("valid_from", "valid_to")

@@ -14,10 +14,12 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from riverbend.operators.ordering import global_offsets, global_running_max
 
 HOUR = "1 hour"
+MINUTE = 60_000_000  # microseconds
 
 
 def interval(minutes: float) -> Column:
@@ -159,14 +161,14 @@ def match_steps(df: DataFrame, key: str, ts: str, id_col: str, steps: list[Step]
     return found.where(F.col("end_ts") <= F.col("start_ts") + interval(within_minutes)).select(key, "start_ts", "end_ts", *columns)
 
 
-def accepted_on_time(df: DataFrame, arrival: list[str], ts: str, delay_minutes: float, size: str = HOUR,
-                     seen_before: Column | None = None) -> DataFrame:
-    """All rows with a time, with ``window_start`` and whether they are ``late`` in arrival order.
+def closed_before_arrival(df: DataFrame, arrival: list[str], ts: str, size: str = HOUR,
+                          seen_before: Column | None = None) -> DataFrame:
+    """All rows with a time, with ``window_start`` and how long their window had ended when they arrived.
 
-    The watermark a row sees is the largest event time among rows that arrived before it,
-    minus ``delay``; a row is late when its window ends at or before that watermark. The
-    running maximum over arrival order is a distributed prefix, so no task sees all rows.
-    ``seen_before`` is the largest event time of rows that arrived before all of ``df``.
+    ``closed_for`` is the largest event time among rows that arrived before, minus the window's end,
+    in microseconds; null for the first row. The running maximum over arrival order is a
+    distributed prefix, so no task sees all rows. ``seen_before`` is the largest event time of rows
+    that arrived before all of ``df``.
     """
     timed = df.where(F.col(ts).isNotNull())
     seen = global_running_max(timed, arrival, ts, out="_max_before")
@@ -174,6 +176,39 @@ def accepted_on_time(df: DataFrame, arrival: list[str], ts: str, delay_minutes:
         seen = seen.withColumn("_max_before", F.greatest("_max_before", seen_before))
     win = F.window(ts, size)
     marked = seen.withColumn("window_start", win.start).withColumn("_window_end", win.end)
-    watermark = F.col("_max_before") - interval(delay_minutes)
-    late = F.col("_max_before").isNotNull() & (F.col("_window_end") <= watermark)
-    return marked.withColumn("late", late).drop("_max_before", "_window_end")
+    closed_for = F.unix_micros("_max_before") - F.unix_micros("_window_end")
+    return marked.withColumn("closed_for", closed_for).drop("_max_before", "_window_end")
+
+
+def accepted_on_time(df: DataFrame, arrival: list[str], ts: str, delay_minutes: float, size: str = HOUR,
+                     seen_before: Column | None = None) -> DataFrame:
+    """All rows with a time, with ``window_start`` and whether they are ``late`` in arrival order.
+
+    The watermark a row sees is the largest event time among rows that arrived before it,
+    minus ``delay``; a row is late when its window ends at or before that watermark.
+    """
+    marked = closed_before_arrival(df, arrival, ts, size, seen_before)
+    late = F.coalesce(F.col("closed_for") >= int(delay_minutes * MINUTE), F.lit(False))
+    return marked.withColumn("late", late).drop("closed_for")
+
+
+def smallest_delay(df: DataFrame, key: str, arrival: list[str], ts: str, lost_percent: int = 1, size: str = HOUR) -> DataFrame:
+    """Per key the smallest watermark delay, in whole minutes, that drops at most ``lost_percent`` of its rows.
+
+    Returns ``key, lines, delay_minutes, dropped``. A row is dropped by every delay up to the
+    minutes its window had been closed for, so rows are first counted by these minutes. What a key
+    keeps in one task is one count per distinct minute, however many rows it has.
+    """
+    marked = closed_before_arrival(df, arrival, ts, size)
+    minutes = F.coalesce(F.greatest(F.floor(F.col("closed_for") / MINUTE), F.lit(-1)), F.lit(-1)).alias("_minutes")
+    counts = marked.groupBy(key, minutes).agg(F.count("*").alias("_n"))
+    longest_first = Window.partitionBy(key).orderBy(F.desc("_minutes"))
+    # Rows that a delay of so many minutes drops; at -1, all rows of the key.
+    counts = counts.withColumn("_dropped", F.sum("_n").over(longest_first))
+    counts = counts.withColumn("_lines", F.sum("_n").over(Window.partitionBy(key)))
+    too_many = F.col("_dropped") * 100 > F.col("_lines") * lost_percent
+    return counts.groupBy(key).agg(
+        F.max("_lines").alias("lines"),
+        (F.max(F.when(too_many, F.col("_minutes"))) + 1).alias("delay_minutes"),
+        F.coalesce(F.max(F.when(~too_many, F.col("_dropped"))), F.lit(0)).alias("dropped"),
+    )

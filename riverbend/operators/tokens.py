@@ -64,6 +64,33 @@ def keywords(counts: DataFrame, group: str, k: int = 10) -> DataFrame:
     return ranked.select(group, "rank", "word", "cnt", "score")
 
 
+def rising_words(counts: DataFrame, totals: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` words of each day whose share of all words rose most: ``day, rank, word, cnt, rise``.
+
+    ``counts`` holds ``day, word, cnt``, ``totals`` all words of a day (``day, tokens``). Only days
+    that follow a day with words are compared. Rises equal to twelve digits after the point are
+    ties, which go to the smaller word.
+    """
+    # Each count takes part in its own day and, as the earlier one, in the next.
+    today = F.struct("day", "cnt", F.lit(0).cast("long").alias("before"))
+    tomorrow = F.struct(F.date_add("day", 1).alias("day"), F.lit(0).cast("long").alias("cnt"), F.col("cnt").alias("before"))
+    both = counts.select("word", F.inline(F.array(today, tomorrow)))
+    both = both.groupBy("day", "word").agg(F.sum("cnt").alias("cnt"), F.sum("before").alias("before"))
+    earlier = totals.select(F.date_add("day", 1).alias("day"), F.col("tokens").alias("tokens_before"))
+    shared = both.join(totals.join(earlier, "day"), "day")
+    risen = shared.withColumn("rise", F.col("cnt") / F.col("tokens") - F.col("before") / F.col("tokens_before"))
+    risen = risen.withColumn("_low", -F.round("rise", 12)).where("_low < 0")
+    return smallest_per_key(risen, ["day"], "_low", "word", k).select("day", "rank", "word", "cnt", "rise")
+
+
+def word_successors(lines: DataFrame, text: str = "words") -> DataFrame:
+    """One row per token with the token right after it in its line, null for the last: ``word, next``."""
+    pieces = lines.select(raw_pieces(text).alias("piece")).where(F.size("piece") > 0)
+    after = pieces.select("piece", F.slice("piece", 2, F.size("piece")).alias("after"))
+    pairs = after.select(F.inline(F.arrays_zip("piece", "after")))
+    return pairs.select(normalize_piece("piece").alias("word"), normalize_piece("after").alias("next"))
+
+
 def format_counts(counts: DataFrame) -> DataFrame:
     """Word counts rendered as ``word,cnt`` and ``(word,cnt)`` text."""
     cnt_text = F.col("cnt").cast("string")

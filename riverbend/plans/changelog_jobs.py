@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riverbend.functions.text import token_count
-from riverbend.operators.changelog import emit_changelog, fold_changelog, lost_messages
+from riverbend.operators.changelog import emit_changelog, fold_changelog, lost_messages, value_history
 from riverbend.operators.ordering import global_offsets
 from riverbend.operators.tokens import explode_tokens
 from riverbend.plans.duckdb_text import pieces_of, word_of
@@ -60,6 +60,28 @@ WHERE b.seq IS NULL AND NOT (a.is_add AND a.cnt <= 1)
 """
 
 
+def word_count_history(spark: SparkSession, tables_dir: str, table: str | None = None) -> DataFrame:
+    """Every word's counts with the input positions between which they held.
+
+    The versioned table is written to the new folder ``table`` (by default one below the shared
+    checkpoint folder); ``values_as_of`` reads the counts of any position from it.
+    """
+    path = table or job_dir(spark, "word-count-history")
+    # Sorted by position, so a read as of an early one skips the row groups that began later.
+    value_history(read_table(spark, tables_dir, "retract_messages")).sortWithinPartitions("valid_from").write.parquet(path)
+    LOG.info("the versioned word counts are in %s", path)
+    return spark.read.schema("word string, cnt long, valid_from long, valid_to long").parquet(path)
+
+
+WORD_COUNT_HISTORY_SQL = """
+WITH last AS (
+  SELECT word, seq, is_add, cnt FROM retract_messages
+  QUALIFY row_number() OVER (PARTITION BY word, seq ORDER BY is_add DESC, msg_id DESC) = 1
+), placed AS (SELECT *, lead(seq) OVER (PARTITION BY word ORDER BY seq) AS valid_to FROM last)
+SELECT word, cnt, seq AS valid_from, valid_to FROM placed WHERE is_add
+"""
+
+
 def arrival_tokens(lines: DataFrame) -> DataFrame:
     """Tokens of the lines numbered ``seq`` = 1, 2, ... in arrival order.
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from riverbend.functions.text import token_count
 from riverbend.operators import event_time as et
-from riverbend.operators.tokens import count_words, explode_tokens
+from riverbend.operators.tokens import count_words, explode_tokens, rising_words
 from riverbend.plans.duckdb_text import TEXT_LINE_TOKENS, pieces_of
 from riverbend.session import read_table
 
@@ -139,6 +139,52 @@ FROM ({TEXT_LINE_TOKENS}) WHERE event_ts IS NOT NULL GROUP BY 1, 2
 """
 
 
+def trending_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten words of each UTC day whose share of all words rose most since the day before."""
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("event_ts") / 86400).cast("int")).alias("day")
+    lines = _lines(spark, tables_dir).where(F.col("event_ts").isNotNull()).select(day, "words")
+    totals = lines.groupBy("day").agg(F.sum(token_count("words")).alias("tokens")).where("tokens > 0")
+    return rising_words(count_words(explode_tokens(lines, "words", ["day"]), by=["day"]), totals)
+
+
+TRENDING_WORDS_SQL = f"""
+WITH c AS (SELECT CAST(date_trunc('day', event_ts) AS DATE) AS day, word, count(*) AS cnt
+           FROM ({TEXT_LINE_TOKENS}) WHERE event_ts IS NOT NULL GROUP BY 1, 2),
+     d AS (SELECT day, sum(cnt) AS tokens FROM c GROUP BY day),
+     r AS (SELECT day, c.word, c.cnt, c.cnt / d.tokens - coalesce(b.cnt, 0) / e.tokens AS rise
+           FROM c JOIN d USING (day) JOIN d AS e ON e.day = c.day - 1
+           LEFT JOIN c AS b ON b.day = c.day - 1 AND b.word = c.word)
+SELECT day, CAST(rank AS INTEGER) AS rank, word, cnt, rise
+FROM (SELECT *, row_number() OVER (PARTITION BY day ORDER BY round(rise, 12) DESC, word) AS rank FROM r WHERE round(rise, 12) > 0)
+WHERE rank <= 10
+"""
+
+
+def watermark_delays(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per source the smallest watermark delay at which its hourly counts lose at most one line in a hundred."""
+    lines = _lines(spark, tables_dir).select("line_id", "source", "event_ts", "ingest_ts")
+    return et.smallest_delay(lines, "source", ["ingest_ts", "line_id"], "event_ts")
+
+
+# Tries every delay at which a source's number of dropped lines can change.
+WATERMARK_DELAYS_SQL = """
+WITH o AS (
+  SELECT source, date_trunc('hour', event_ts) + INTERVAL 1 HOUR AS ends,
+         max(event_ts) OVER (ORDER BY ingest_ts, line_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS seen
+  FROM text_lines WHERE event_ts IS NOT NULL
+), tried AS (
+  SELECT source, 0 AS m FROM o
+  UNION SELECT source, (epoch_us(seen) - epoch_us(ends)) // 60000000 + 1 FROM o WHERE seen >= ends
+), lost AS (
+  SELECT t.source, t.m, count(*) AS lines,
+         count(*) FILTER (o.ends <= o.seen - to_minutes(t.m)) AS dropped
+  FROM tried AS t JOIN o ON o.source = t.source GROUP BY t.source, t.m
+)
+SELECT source, lines, m AS delay_minutes, dropped FROM lost WHERE dropped * 100 <= lines
+QUALIFY row_number() OVER (PARTITION BY source ORDER BY m) = 1
+"""
+
+
 def purchase_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A user's view, the clicks after it and the purchase they end in, within a day."""
     events = read_table(spark, tables_dir, "events").distinct()

@@ -11,7 +11,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riverbend.functions.text import NORMALIZE_SQL, PIECES_SQL, normalize_piece, raw_pieces, tokens
-from riverbend.operators.tokens import count_words, explode_tokens, format_counts, keywords, top_words, word_counts
+from riverbend.operators.graph import page_rank
+from riverbend.operators.tokens import (
+    count_words,
+    explode_tokens,
+    format_counts,
+    keywords,
+    top_words,
+    word_counts,
+    word_successors,
+)
 from riverbend.plans.duckdb_text import TEXT_LINE_TOKENS, WORD_FILE_RECORDS, WORD_FILE_TOKENS, pieces_of, word_of
 from riverbend.session import job_dir, read_table, temp_view
 from riverbend.sources.quarantine import store_quarantine
@@ -212,6 +221,13 @@ WHERE rank <= 10
 """
 
 
+def word_ranks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Importance of every word in the graph of which word follows which (PageRank)."""
+    links = word_successors(read_table(spark, tables_dir, "text_lines")).selectExpr("word AS node", "next", "1D AS weight")
+    ranks = page_rank(links, job_dir(spark, "word-ranks"))
+    return ranks.selectExpr("node AS word", "CAST(out_weight AS bigint) AS followers", "score")
+
+
 def formatted_word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Word counts with their comma-separated and tuple renderings."""
     return format_counts(line_word_counts(spark, tables_dir))
