@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import itertools
+import math
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -10,15 +11,27 @@ from pyspark.sql import functions as F
 _RANKS = "node string, score double, change double"
 
 
+def _settled(change: float, share: float, jump: float, damping: float, accuracy: float) -> bool:
+    """Whether all later rounds together change no score by more than ``accuracy`` of it.
+
+    ``change`` is the last round's summed change, ``share`` its largest as a share of a score. No
+    later round has a larger share, and each shrinks the summed change by ``damping``. So the next
+    rounds count with ``share`` each, until all that follow sum to less than half the accuracy of
+    the smallest possible score, ``jump``.
+    """
+    left = change * damping / (1 - damping)
+    rounds = math.ceil(max(0.0, math.log(max(left, 1e-300) / (jump * accuracy / 2)) / -math.log(damping)))
+    return rounds * share <= accuracy / 2
+
+
 def page_rank(links: DataFrame, folder: str, damping: float = 0.85, accuracy: float = 1e-3) -> DataFrame:
     """``node, out_weight, score`` for every node of ``links``; scores sum to 1.
 
     ``links`` holds ``node, next, weight``; a row whose ``next`` is null only names a node. Nodes
     without a way out pass their rank to all nodes alike, which is the same as leaving them out of
     the rounds and scaling the scores at the end. Rounds go on until every score is proven to be
-    within ``accuracy`` of the exact one, as a share of it: a round shrinks the summed error by
-    ``damping``, and no score is below its share of the jumps. Each round is a table in ``folder``,
-    so none is computed twice and Spark knows its size when it joins the next.
+    within ``accuracy`` of the exact one, as a share of it (see :func:`_settled`). Each round is a
+    table in ``folder``, so none is computed twice and Spark knows its size when it joins the next.
     """
     spark = links.sparkSession
     ways = links.groupBy("node", "next").agg(F.sum("weight").alias("weight"))
@@ -43,11 +56,11 @@ def page_rank(links: DataFrame, folder: str, damping: float = 0.85, accuracy: fl
         )
         moved = moved.select("node", "score", F.abs(F.col("score") - F.col("_last")).alias("change"))
         seen = Observation()
-        sums = [F.sum("change").alias("change"), F.sum("score").alias("total")]
+        sums = [F.sum("change").alias("change"), F.max(F.col("change") / F.col("score")).alias("share"), F.sum("score").alias("total")]
         moved.observe(seen, *sums).write.parquet(f"{folder}/round={r}")
         ranks = spark.read.schema(_RANKS).parquet(f"{folder}/round={r}").select("node", "score")
         # Scaling to a sum of 1 at most doubles the error.
-        if (seen.get["change"] or 0.0) * damping / (1 - damping) <= jump * accuracy / 2:
+        if _settled(seen.get["change"] or 0.0, seen.get["share"] or 0.0, jump, damping, accuracy / 2):
             break
     return ranks.join(out, "node", "left").select(
         "node", F.coalesce("out_weight", F.lit(0.0)).alias("out_weight"), (F.col("score") / F.lit(seen.get["total"] or 1.0)).alias("score")

@@ -15,15 +15,14 @@ import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from riverbend.operators.event_time import accepted_on_time
+from riverbend.operators.ordering import DEFAULT_CHUNK_ROWS, keyed_running_total
 from riverbend.operators.tokens import explode_tokens, word_counts
 from riverbend.plans.duckdb_text import TEXT_LINE_TOKENS
 from riverbend.session import TABLE_SCHEMAS, job_dir, parallelism, read_table, read_table_stream
-from riverbend.streaming import state as st
 from riverbend.streaming.runner import read_back, run_available, stage_replay
-from riverbend.streaming.sinks import RetractSink, UpsertSink, write_batch
+from riverbend.streaming.sinks import RetractSink, RunningTotals, UpsertSink, write_batch
 
 LOG = logging.getLogger(__name__)
 
@@ -106,14 +105,19 @@ def rolling_word_counts(spark: SparkSession, tables_dir: str, replay_files: int
 def rolling_list_sums(spark: SparkSession, tables_dir: str, replay_files: int | None = None) -> DataFrame:
     """Per list, one output per arriving number with the list's running total."""
     nums = table_stream(spark, tables_dir, "number_lists", replay_files)
-    summed = nums.groupBy("list_id").applyInPandasWithState(
-        st.running_total(["pos", "num_id"], "n", "running", ["num_id", "list_id", "pos"]),
-        "num_id long, list_id long, pos int, running long",
-        "total long",
-        "append",
-        GroupStateTimeout.NoTimeout,
-    )
-    return _append(summed, "rolling-list-sums")
+    root, writer = _checkpointed(nums, "rolling-list-sums")
+    totals = RunningTotals(f"{root}/state", "list_id", COMPACT_EVERY)
+
+    def per_batch(df: DataFrame, batch_id: int) -> None:
+        # Cut into chunks of places, so a list with most of the rows is spread over tasks.
+        summed = keyed_running_total(df, ["list_id"], ["pos", "num_id"], "n", F.floor(F.col("pos") / DEFAULT_CHUNK_ROWS))
+        summed = summed.join(totals.before(spark, batch_id), "list_id", "left")
+        running = (F.col("running") + F.coalesce("total", F.lit(0))).alias("running")
+        write_batch(summed.select("num_id", "list_id", "pos", running), f"{root}/sums", batch_id)
+        totals.add(df.groupBy("list_id").agg(F.coalesce(F.sum("n"), F.lit(0)).alias("total")), batch_id)
+
+    run_available(writer.foreachBatch(per_batch))
+    return spark.read.schema("num_id long, list_id long, pos int, running long").parquet(f"{root}/sums").drop("batch_id")
 
 
 # --- stream-stream join ----------------------------------------------------------------
@@ -202,7 +206,6 @@ def _run_word_count_stream(spark: SparkSession, tables_dir: str, replay_files: i
     the occurrence numbers come from a chunked running count, which keeps hot words from landing
     in one task.
     """
-    from riverbend.operators.ordering import DEFAULT_CHUNK_ROWS, keyed_running_total
     from riverbend.plans.changelog_jobs import arrival_tokens
 
     lines = table_stream(spark, tables_dir, "text_lines", replay_files)

@@ -7,8 +7,10 @@ import random
 import pytest
 
 from riverbend.plans.changelog_jobs import ROLLING_WORD_COUNTS_SQL, WORD_COUNT_CHANGELOG_SQL
+from riverbend.plans.number_jobs import RUNNING_SUMS_SQL
 from riverbend.session import TABLE_SCHEMAS
 from riverbend.streaming import jobs
+from riverbend.streaming.sinks import RunningTotals
 from tests.conftest import assert_same
 
 START = dt.datetime(2024, 3, 1)
@@ -41,3 +43,16 @@ def test_pairs_of_disordered_events_are_all_found(spark, tmp_path):
     want = {(a[0], b[0]) for a in events for b in events if a[3] == "click" and b[3] == "purchase" and a[2] == b[2] and dt.timedelta(0) <= b[1] - a[1] <= dt.timedelta(hours=1)}
     for files in (None, 6):
         assert {(r.click_id, r.purchase_id) for r in jobs.click_purchase_pairs(spark, str(tmp_path), files).collect()} == want
+
+
+def test_list_sums_go_on_across_batches_and_chunks(spark, small, monkeypatch):
+    monkeypatch.setattr(jobs, "COMPACT_EVERY", 2)
+    monkeypatch.setattr(jobs, "DEFAULT_CHUNK_ROWS", 7)
+    assert_same(jobs.rolling_list_sums(spark, small, 5), RUNNING_SUMS_SQL, small)
+
+
+def test_a_retried_batch_adds_nothing_to_the_totals(spark, tmp_path):
+    totals = RunningTotals(f"{tmp_path}/state", "k", compact_every=2)
+    for batch_id in (0, 1, 1, 2, 2, 3, 3, 4):
+        assert dict(map(tuple, totals.before(spark, batch_id).collect())) == ({1: batch_id, 2: 10 * batch_id} if batch_id else {})
+        totals.add(spark.createDataFrame([(1, 1), (2, 10)], "k long, total long"), batch_id)
