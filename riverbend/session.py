@@ -143,7 +143,9 @@ def read_table_stream(
     reader = spark.readStream.schema(TABLE_SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if os.path.isfile(path):
+    # Asked of the table's own store, which need not be a local one.
+    stored = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    if stored.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(stored).isFile():
         return reader.option("pathGlobFilter", os.path.basename(path)).parquet(
             os.path.dirname(path)
         )

@@ -56,3 +56,7 @@ def test_a_retried_batch_adds_nothing_to_the_totals(spark, tmp_path):
     for batch_id in (0, 1, 1, 2, 2, 3, 3, 4):
         assert dict(map(tuple, totals.before(spark, batch_id).collect())) == ({1: batch_id, 2: 10 * batch_id} if batch_id else {})
         totals.add(spark.createDataFrame([(1, 1), (2, 10)], "k long, total long"), batch_id)
+
+
+def test_streams_read_a_single_file_by_its_store_address(spark, small):
+    assert jobs.lines_per_source(spark, f"file://{small}").count() == jobs.lines_per_source(spark, small).count() > 0
