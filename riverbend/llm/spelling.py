@@ -16,6 +16,9 @@ Comparing all pairs of a vocabulary is out of reach, so near words are found thr
 The result holds one row per word, never a group. Bigrams are counted in a fixed number of hash
 classes, so the table that tasks receive has the same size for any alphabet.
 
+All joins are merge joins. Spark guesses sizes from the stored vocabulary, which is compressed and
+far smaller than its keys, and would otherwise gather and broadcast them through the driver.
+
 Null words are ignored. Words shorter than ``min_length`` or rarer than ``min_count`` are left out.
 Without words there are no rows.
 """
@@ -121,7 +124,7 @@ def near_words(vocabulary: DataFrame) -> DataFrame:
     pivots = vocabulary.mapInPandas(keys(indexed=False), schema).alias("p")
     prefixes = vocabulary.mapInPandas(keys(indexed=True), schema).alias("q")
     near = (F.col("p.end") <= F.col("q.end")) & (F.levenshtein("p.word", "q.word", 1) == 1)
-    found = pivots.join(prefixes, (F.col("p.key") == F.col("q.key")) & near)
+    found = pivots.join(prefixes.hint("merge"), (F.col("p.key") == F.col("q.key")) & near)
     one, two = F.struct("p.word", "p.n"), F.struct("q.word", "q.n")
     pairs = found.select(F.least(one, two).alias("a"), F.greatest(one, two).alias("b")).distinct()
     return pairs.select(F.col("a.word").alias("a"), F.col("a.n").alias("n_a"), F.col("b.word").alias("b"), F.col("b.n").alias("n_b"))
@@ -139,9 +142,9 @@ def last_forms(forms: DataFrame, path: str) -> DataFrame:
         roots.write.parquet(f"{path}/roots-{step}")
         roots, step = spark.read.schema(schema).parquet(f"{path}/roots-{step}"), step + 1
         further = roots.select(F.col("word").alias("root"), F.col("root").alias("next"))
-        if roots.join(further, "root", "left_semi").isEmpty():
+        if roots.join(further.hint("merge"), "root", "left_semi").isEmpty():
             return roots
-        roots = roots.join(further, "root", "left").select("word", F.coalesce("next", "root").alias("root"))
+        roots = roots.join(further.hint("merge"), "root", "left").select("word", F.coalesce("next", "root").alias("root"))
 
 
 def group_variants(words: DataFrame, min_length: int = MIN_LENGTH, min_count: int = MIN_COUNT, ratio: int = 2) -> DataFrame:
@@ -166,9 +169,9 @@ def group_variants(words: DataFrame, min_length: int = MIN_LENGTH, min_count: in
     other = lambda word, n: F.struct((-F.col(n)).alias("low"), F.col(word).alias("form"))
     both = pairs.select(F.col("a").alias("word"), other("b", "n_b").alias("other")).union(pairs.select("b", other("a", "n_a")))
     best = both.groupBy("word").agg(F.count("*").alias("n_near"), F.min("other").alias("best"))
-    joined = vocabulary.join(best, "word", "left").withColumn("form_n", -F.col("best.low"))
+    joined = vocabulary.join(best.hint("merge"), "word", "left").withColumn("form_n", -F.col("best.low"))
     has_form = F.col("form_n") >= ratio * F.col("n")
     columns = ["word", "n", F.coalesce("n_near", F.lit(0)).alias("n_near")]
     found = stored(joined.select(*columns, F.when(has_form, F.col("best.form")).alias("form"), F.when(has_form, F.col("form_n")).alias("form_n")), "forms")
     roots = last_forms(found.where("form IS NOT NULL").select("word", "form"), path)
-    return found.join(roots, "word", "left").select("word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")
+    return found.join(roots.hint("merge"), "word", "left").select("word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")

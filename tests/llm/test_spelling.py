@@ -94,3 +94,10 @@ def test_words_of_documents_and_empty_tables(spark):
     assert spelling.group_variants(spelling.document_words(docs.limit(0))).count() == 0
     with pytest.raises(ValueError):
         spelling.group_variants(spelling.document_words(docs), min_length=3)
+
+
+def test_keys_of_a_small_vocabulary_are_not_broadcast(spark):
+    # The keys are many times larger than the vocabulary that Spark guesses their size from.
+    vocabulary = spark.createDataFrame([("castle", 3), ("cattle", 4)], "word string, n long")
+    plan = spelling.near_words(vocabulary)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
