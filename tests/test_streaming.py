@@ -152,3 +152,15 @@ def test_custom_source_resumes_after_the_table_has_grown(spark, tmp_path):
     assert bag(run().collect()) == bag(early.collect())
     lines.where(F.col("ingest_ts") > middle).repartition(2).write.mode("append").parquet(table)
     assert bag(run().collect()) == bag(lines.collect())
+
+
+def test_a_replayed_range_is_read_by_several_tasks(spark, tmp_path):
+    start = dt.datetime(2024, 3, 1)
+    rows = [(i, "made up", start, start + dt.timedelta(seconds=i), "x") for i in range(20_000)]
+    spark.createDataFrame(rows, TABLE_SCHEMAS["text_lines"]).write.parquet(f"{tmp_path}/text_lines.parquet")
+    batches = []
+    stream = sj.table_stream(spark, str(tmp_path), "text_lines", 3).writeStream.option("checkpointLocation", f"{tmp_path}/checkpoint")
+    run_available(stream.foreachBatch(lambda df, _: batches.append((len(df.inputFiles()), *df.selectExpr("min(line_id)", "max(line_id)").first()))))
+    assert len(batches) == 3 and all(files > 1 for files, _, _ in batches)
+    assert batches[0][1] == 0 and batches[-1][2] == 19_999
+    assert all(after[1] == before[2] + 1 for before, after in zip(batches, batches[1:]))
