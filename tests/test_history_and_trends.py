@@ -178,3 +178,30 @@ def test_ids_beyond_the_int_range_are_rated_and_recommended(spark, tmp_path):
 def test_equal_scores_go_to_the_earlier_item():
     u, i, score = learners.best_unrated(np.ones((2, 1)), np.array([[1.0], [2.0], [1.0], [1.0]]), [None, np.array([1])], 2)
     assert list(zip(u, i, score)) == [(0, 1, 2.0), (0, 0, 1.0), (1, 0, 1.0), (1, 2, 1.0)]
+
+
+@pytest.mark.parametrize("mean", [0.0, 2.0])
+def test_skipped_items_are_never_among_the_best(monkeypatch, mean):
+    monkeypatch.setattr(learners, "FIRST_ITEMS", 50)
+    monkeypatch.setattr(learners, "SLAB", 20)
+    rng = np.random.default_rng(5)
+    users, items = rng.normal(mean, 1, (60, 4)), rng.normal(mean, 1, (900, 4))
+    items[500:510] = items[:10]  # equal scores
+    rated = [None if u % 3 == 0 else rng.choice(900, 200, replace=False) for u in range(60)]
+    slabs = learners.ItemSlabs(items)
+    for k in (1, 10, 60):
+        for found, want in zip(slabs.best_unrated(users, rated, k), learners.best_unrated(users, items, rated, k)):
+            assert np.array_equal(found, want)
+
+
+def test_ratings_are_computed_once(spark):
+    computed = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            computed.add(len(batch))
+            yield batch
+
+    rows = [(u, i, float(1 + u * i % 5)) for u in range(6) for i in range(5)]
+    ratings = spark.createDataFrame(rows, "custkey long, partkey long, rating double")
+    assert learners.factorize_ratings(ratings.mapInPandas(count, ratings.schema)).count() == computed.value == len(rows)
