@@ -8,7 +8,11 @@ import math
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-_RANKS = "node string, score double, change double"
+from riverbend.session import parallelism
+
+_STATE = "node string, out_weight double, score double, last double, change double"
+# About so many ways of the graph are followed by one task.
+TASK_WAYS = 1 << 20
 
 
 def _settled(change: float, share: float, jump: float, damping: float, accuracy: float) -> bool:
@@ -30,38 +34,46 @@ def page_rank(links: DataFrame, folder: str, damping: float = 0.85, accuracy: fl
     ``links`` holds ``node, next, weight``; a row whose ``next`` is null only names a node. Nodes
     without a way out pass their rank to all nodes alike, which is the same as leaving them out of
     the rounds and scaling the scores at the end. Rounds go on until every score is proven to be
-    within ``accuracy`` of the exact one, as a share of it (see :func:`_settled`). Each round is a
-    table in ``folder``, so none is computed twice and Spark knows its size when it joins the next.
+    within ``accuracy`` of the exact one, as a share of it (see :func:`_settled`).
+
+    The ways are dealt out by node once and stay where they are; a round moves only scores. It
+    starts from that mix of the last two rounds' scores whose changes cancel best (Anderson
+    acceleration), which takes a third of the rounds where parts of the graph hardly mix. Each
+    round's scores are a table in ``folder``, so none is computed twice.
     """
     spark = links.sparkSession
-    ways = links.groupBy("node", "next").agg(F.sum("weight").alias("weight"))
-    ways.write.parquet(f"{folder}/ways")
+    links.groupBy("node", "next").agg(F.sum("weight").alias("weight")).write.parquet(f"{folder}/ways")
     ways = spark.read.schema("node string, next string, weight double").parquet(f"{folder}/ways")
     leaving = ways.where("next IS NOT NULL")
-    out = leaving.groupBy("node").agg(F.sum("weight").alias("out_weight"))
-    nodes = ways.select("node").union(leaving.select("next")).distinct()
-    # Every node also leads to itself with no share, which carries its last score along.
-    itself = nodes.select("node", F.col("node").alias("next"), F.lit(0.0).alias("share"), F.lit(1.0).alias("own"))
-    shares = leaving.join(out, "node").select("node", "next", (F.col("weight") / F.col("out_weight")).alias("share"), F.lit(0.0).alias("own"))
-    shares.union(itself).write.parquet(f"{folder}/shares")
-    shares = spark.read.schema("node string, next string, share double, own double").parquet(f"{folder}/shares")
+    nodes = ways.selectExpr("node", "IF(next IS NULL, 0D, weight) AS weight").union(leaving.selectExpr("next", "0D"))
+    nodes.groupBy("node").agg(F.sum("weight").alias("out_weight")).write.parquet(f"{folder}/nodes")
+    nodes = spark.read.schema("node string, out_weight double").parquet(f"{folder}/nodes")
 
-    n = max(1, shares.where("own = 1").count())
+    n = max(1, nodes.count())
     jump = (1 - damping) / n
-    ranks = nodes.select("node", F.lit(1 / n).alias("score"))
+    state = nodes.select("*", F.lit(1 / n).alias("score"), F.lit(1 / n).alias("last"), F.lit(0.0).alias("change"))
+    leaving = leaving.repartition(max(parallelism(spark), ways.count() // TASK_WAYS), "node").persist()
+    back, lowest = 0.0, math.inf
     for r in itertools.count():
-        moved = shares.join(ranks, "node").groupBy(F.col("next").alias("node")).agg(
-            (jump + damping * F.sum(F.col("score") * F.col("share"))).alias("score"),
-            F.sum(F.col("score") * F.col("own")).alias("_last"),
+        # No exact score is below the jump.
+        start = F.greatest(F.lit(jump), F.col("score") + back * (F.col("last") - F.col("score")))
+        given = state.where("out_weight > 0").select("node", (damping * start / F.col("out_weight")).alias("given"))
+        got = leaving.join(given, "node").groupBy(F.col("next").alias("node")).agg(F.sum(F.col("weight") * F.col("given")).alias("got"))
+        score = jump + F.coalesce("got", F.lit(0.0))
+        moved = state.join(got, "node", "left").select(
+            "node", "out_weight", score.alias("score"), F.col("score").alias("last"), (score - start).alias("change"), F.col("change").alias("_before")
         )
-        moved = moved.select("node", "score", F.abs(F.col("score") - F.col("_last")).alias("change"))
-        seen = Observation()
-        sums = [F.sum("change").alias("change"), F.max(F.col("change") / F.col("score")).alias("share"), F.sum("score").alias("total")]
-        moved.observe(seen, *sums).write.parquet(f"{folder}/round={r}")
-        ranks = spark.read.schema(_RANKS).parquet(f"{folder}/round={r}").select("node", "score")
+        seen, turn = Observation(), F.col("change") - F.col("_before")
+        sums = {"change": F.sum(F.abs("change")), "share": F.max(F.abs("change") / F.col("score")), "total": F.sum("score"),
+                "along": F.sum(F.col("change") * turn), "turn": F.sum(turn * turn)}
+        moved.observe(seen, *[v.alias(k) for k, v in sums.items()]).drop("_before").write.parquet(f"{folder}/round={r}")
+        state = spark.read.schema(_STATE).parquet(f"{folder}/round={r}")
+        found = {k: v or 0.0 for k, v in seen.get.items()}
         # Scaling to a sum of 1 at most doubles the error.
-        if _settled(seen.get["change"] or 0.0, seen.get["share"] or 0.0, jump, damping, accuracy / 2):
+        if _settled(found["change"], found["share"], jump, damping, accuracy / 2):
             break
-    return ranks.join(out, "node", "left").select(
-        "node", F.coalesce("out_weight", F.lit(0.0)).alias("out_weight"), (F.col("score") / F.lit(seen.get["total"] or 1.0)).alias("score")
-    )
+        # A plain round always shrinks the change by the damping; mixing goes on only while it does so too.
+        mixes = r > 0 and found["turn"] > 0 and found["change"] <= damping * lowest
+        back, lowest = found["along"] / found["turn"] if mixes else 0.0, min(lowest, found["change"])
+    leaving.unpersist()
+    return state.select("node", "out_weight", (F.col("score") / F.lit(found["total"] or 1.0)).alias("score"))

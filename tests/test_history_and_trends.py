@@ -125,6 +125,18 @@ def test_page_rank_of_a_slowly_mixing_graph(spark, tmp_path):
         assert (r.out_weight, r.score) == (pytest.approx(exact[r.node][0]), pytest.approx(exact[r.node][1], rel=1e-3))
 
 
+def test_page_rank_of_parts_that_hardly_mix_takes_few_rounds(spark, tmp_path):
+    # Two groups of nodes with many ways inside each and a single one between them.
+    rng, ways = np.random.default_rng(3), Counter({("a0", "b0"): 1.0})
+    for group, size in (("a", 60), ("b", 25)):
+        ways.update((f"{group}{u}", f"{group}{v}") for u, v in zip(rng.integers(0, size, 900), (size * rng.random(900) ** 2).astype(int)))
+    rows = [(u, v, float(w)) for (u, v), w in ways.items()]
+    exact = _exact_ranks(ways, sorted({v for pair in ways for v in pair}))
+    found = page_rank(spark.createDataFrame(rows, "node string, next string, weight double"), f"{tmp_path}/ranks").collect()
+    assert {r.node: r.score for r in found} == pytest.approx({v: score for v, (_, score) in exact.items()}, rel=1e-3)
+    assert len(list(tmp_path.glob("ranks/round=*"))) <= 15
+
+
 def test_page_rank_without_nodes(spark, tmp_path):
     assert page_rank(spark.createDataFrame([], "node string, next string, weight double"), f"{tmp_path}/none").count() == 0
 
